@@ -12,8 +12,8 @@ def parse_date(text: Column | str) -> Column:
     """A date from ``yyyyMMdd`` or ``yyyy-MM-dd`` text; null for other shapes or invalid days."""
     t = F.col(text) if isinstance(text, str) else text
     return (
-        F.when(t.rlike(COMPACT_DATE), F.try_to_date(t, F.lit("yyyyMMdd")))
-        .when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+        F.when(t.rlike(COMPACT_DATE), F.try_to_date(t, "yyyyMMdd"))
+        .when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
     )
 
 

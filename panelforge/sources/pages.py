@@ -154,8 +154,11 @@ def series_records(pages: DataFrame, keep_raw_dates: bool = False) -> DataFrame:
     ``keep_raw_dates`` the raw date texts are kept in ``date_texts``.
     Exact repeats of a landing row are not removed here.
     """
-    exploded = good_pages(pages).where(F.col("group_id").isNull()).select(
-        "request_id", "page_ref", "landed_at", "page_hash", F.posexplode("instruments").alias("pos", "inst")
+    exploded = (
+        good_pages(pages)
+        .where(F.col("group_id").isNull())
+        .select("request_id", "page_ref", "landed_at", "page_hash", F.posexplode("instruments").alias("pos", "inst"))
+        .where(F.size("inst.attributes") > 0)
     )
     attr = F.get(F.col("inst.attributes"), 0)
     raw = attr["time-series"]
