@@ -65,7 +65,7 @@ def align_calendar(
     seq = F.col(order) if order else F.lit(0)
     kept = df.where(F.col("real_date").isNotNull() & on_calendar(F.col("real_date")))
     grouped = kept.groupBy(*keys, *carry).agg(
-        F.array_sort(F.collect_list(F.struct("real_date", seq.alias("seq"), "value"))).alias("_pts")
+        F.sort_array(F.collect_list(F.struct("real_date", seq.alias("seq"), "value"))).alias("_pts")
     )
     # Sorted by date then order, so the last element of each date run is the one to keep.
     pts = F.col("_pts")
@@ -73,15 +73,27 @@ def align_calendar(
         pts,
         lambda x, i: (i + 1 == F.size(pts)) | (F.get(pts, i + 1)["real_date"] != x["real_date"]),
     )
-    days = F.sequence(F.get(pts, 0)["real_date"], F.get(pts, F.size(pts) - 1)["real_date"])
-    with_days = grouped.select(*keys, *carry, uniq.alias("_uniq"), days.alias("_days"))
-    # The day-to-value map is built once per series, next to the exploded calendar,
-    # and then only looked up: one map per series, not one per calendar day.
-    by_day = F.map_from_entries(F.transform("_uniq", lambda x: F.struct(x["real_date"], x["value"])))
-    grid = with_days.select(
-        *keys, *carry, by_day.alias("_by_day"), F.explode(F.filter("_days", on_calendar)).alias("real_date")
+    days = F.filter(
+        F.sequence(F.get(pts, 0)["real_date"], F.get(pts, F.size(pts) - 1)["real_date"]), on_calendar
+    )
+    # Merge the calendar with the observations by sorting both together: each day
+    # entry (src 0) is directly followed by its observation (src 1) when there is one.
+    # Sorting keeps this O(n log n) per series, where a lookup per day would not be.
+    day_entries = F.transform(
+        days, lambda d: F.struct(d.alias("real_date"), F.lit(0).alias("src"), F.lit(None).cast("double").alias("value"))
+    )
+    obs_entries = F.transform(
+        uniq, lambda x: F.struct(x["real_date"].alias("real_date"), F.lit(1).alias("src"), x["value"].alias("value"))
+    )
+    merged = grouped.select(*keys, *carry, F.sort_array(F.concat(day_entries, obs_entries)).alias("_m"))
+    m = F.col("_m")
+    kept = F.filter(
+        m,
+        lambda x, i: (x["src"] == 1) | (i + 1 == F.size(m)) | (F.get(m, i + 1)["real_date"] != x["real_date"]),
+    )
+    return merged.select(*keys, *carry, F.explode(kept).alias("_p")).select(
+        *keys, *carry, "_p.real_date", "_p.value"
     )
-    return grid.select(*keys, *carry, "real_date", F.element_at("_by_day", F.col("real_date")).alias("value"))
 
 
 def fill_missing(
@@ -101,7 +113,10 @@ def fill_missing(
     opt = _option(nan_treatment)
     w = Window.partitionBy(*keys).orderBy("real_date")
     ahead = F.last("value", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    behind = F.first("value", ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # A frame reaching to the end of the partition is recomputed for every row, so
+    # the backward fill runs as a running frame over the reversed date order.
+    back = Window.partitionBy(*keys).orderBy(F.col("real_date").desc())
+    behind = F.last("value", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if isinstance(nan_treatment, str):
         filled = ahead if nan_treatment == "forward" else behind
     else:

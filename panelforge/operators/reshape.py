@@ -47,7 +47,7 @@ def to_nested(long: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     collecting them per expression is safe.
     """
     nested = long.groupBy("expression").agg(
-        F.array_sort(F.collect_list(F.struct("real_date", "value"))).cast(POINTS).alias("points")
+        F.sort_array(F.collect_list(F.struct("real_date", "value"))).cast(POINTS).alias("points")
     )
     if keys is None:
         return nested

@@ -254,3 +254,95 @@ def page_chain_order(folder):
             seen.add(cur)
         out.append((q, p, None if steps is None else steps + 1, cur, n is None))
     return out
+
+
+def _utc_date(ts):
+    return _utc(ts).date()
+
+
+def _bucket(d, freq):
+    if freq == "day":
+        return d
+    if freq == "week":
+        return d - dt.timedelta(days=d.weekday())
+    if freq == "month":
+        return d.replace(day=1)
+    if freq == "quarter":
+        return d.replace(month=(d.month - 1) // 3 * 3 + 1, day=1)
+    return d.replace(month=1, day=1)
+
+
+def answer(points, start, end, calendar, fill, freq, conv):
+    """One series through range, calendar, fill and frequency conversion."""
+    values = {}
+    for d, v in points:
+        if d is not None and start <= d <= end and (calendar == "all_days" or d.weekday() < 5):
+            values[d] = v
+    if not values:
+        return []
+    days, d = [], min(values)
+    while d <= max(values):
+        if calendar == "all_days" or d.weekday() < 5:
+            days.append(d)
+        d += dt.timedelta(days=1)
+    vals = [values.get(d) for d in days]
+    if fill == "forward":
+        last = None
+        for i, v in enumerate(vals):
+            last = v if v is not None else last
+            vals[i] = last
+    elif fill == "backward":
+        nxt = None
+        for i in range(len(vals) - 1, -1, -1):
+            nxt = vals[i] if vals[i] is not None else nxt
+            vals[i] = nxt
+    elif fill == "zero":
+        vals = [0.0 if v is None else v for v in vals]
+    if freq == "day":
+        return list(zip(days, vals))
+    buckets = {}
+    for d, v in zip(days, vals):
+        buckets.setdefault(_bucket(d, freq), []).append(v)
+    out = []
+    for b, vs in buckets.items():
+        have = [v for v in vs if v is not None]
+        if not have:
+            out.append((b, None))
+        elif conv == "last":
+            out.append((b, have[-1]))
+        elif conv == "first":
+            out.append((b, have[0]))
+        elif conv == "mean":
+            out.append((b, sum(have) / len(have)))
+        else:
+            out.append((b, sum(have)))
+    return out
+
+
+def run_requests(folder):
+    landing = load(folder, "landing")
+    good = [r for r in distinct_rows(landing) if status(r["body"]) == "good"]
+    last = {}
+    for r in good:
+        k = (r["request_id"], r["page_ref"])
+        last[k] = max(last.get(k, r["landed_at"]), r["landed_at"])
+    recs = [
+        r
+        for r in records(landing)
+        if r["points"] is not None and _utc(last[(r["request_id"], r["page_ref"])]) == r["landed_at"]
+    ]
+    chosen = latest(recs, lambda r: (r["request_id"], r["expression"]))
+    specs = {}
+    for q in load(folder, "series_requests"):
+        k = (q["request_id"], q["expression"])
+        if k not in specs:
+            end = q["end_date"] or _utc_date(q["requested_at"])
+            specs[k] = (q["start_date"], end, q["calendar"], q["nan_treatment"], q["frequency"], q["conversion"])
+    out = []
+    for k, spec in specs.items():
+        r = chosen.get(k)
+        if r is None:
+            continue
+        for d, v in answer(r["points"], *spec):
+            out.append((k[0], k[1], d, v))
+    return out

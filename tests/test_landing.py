@@ -73,3 +73,25 @@ def test_drop_null_observations_is_to_long_minus_nulls(spark, folder):
     got = rows(landing.drop_null_observations(spark, folder))
     want = plain(r for r in brute.to_long(folder) if r[0] is not None and r[2] is not None)
     assert got == want
+
+
+def test_run_requests_matches_plain_python(spark, folder):
+    from panelforge.plans import requests
+
+    got = rows(requests.run_requests(spark, folder))
+    want = plain(brute.run_requests(folder))
+    assert got == want
+
+
+def test_calendar_options_on_a_made_up_series():
+    # made up for the test: Thu 2024-01-04 = 1, Sat 01-06 = 5, Tue 01-09 = 3
+    import datetime as dt
+
+    pts = [(dt.date(2024, 1, 4), 1.0), (dt.date(2024, 1, 6), 5.0), (dt.date(2024, 1, 9), 3.0)]
+    lo, hi = dt.date(2000, 1, 1), dt.date(2030, 1, 1)
+    aligned = brute.answer(pts, lo, hi, "weekdays", "none", "day", "last")
+    assert [v for _, v in aligned] == [1.0, None, None, 3.0]
+    filled = brute.answer(pts, lo, hi, "weekdays", "forward", "day", "last")
+    assert [v for _, v in filled] == [1.0, 1.0, 1.0, 3.0]
+    weekly = brute.answer(pts, lo, hi, "weekdays", "none", "week", "last")
+    assert weekly == [(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 1, 8), 3.0)]
