@@ -167,3 +167,34 @@ def revision_report(new_long: DataFrame, old_long: DataFrame) -> DataFrame:
     return both.select("expression", "real_date", "old_value", "new_value", change.alias("change")).where(
         F.col("change").isNotNull()
     )
+
+
+def unique_points(df: DataFrame, column: str = "points") -> DataFrame:
+    """Replace a record's points by one entry per date: the last one in landed order.
+
+    Works inside the array (sort by date then position, keep the last of each date
+    run), so no shuffle is needed; entries with an unreadable date are dropped. The
+    sorted array is its own column, so each record sorts once.
+    """
+    indexed = F.transform(
+        column,
+        lambda p, i: F.struct(p["real_date"].alias("real_date"), i.alias("pos"), p["value"].alias("value")),
+    )
+    ordered = df.withColumn("_ordered", F.sort_array(F.filter(indexed, lambda p: p["real_date"].isNotNull())))
+    o = F.col("_ordered")
+    last = F.filter(o, lambda p, i: (i + 1 == F.size(o)) | (F.get(o, i + 1)["real_date"] != p["real_date"]))
+    points = F.transform(last, lambda p: F.struct(p["real_date"].alias("real_date"), p["value"].alias("value")))
+    return ordered.withColumn(column, points).drop("_ordered")
+
+
+def incoming_series(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Long rows and keys of chosen records, ready to replace stored series.
+
+    Returns ``(rows, keys)``: rows ``expression, real_date, value`` with one row per
+    date, and one key row per record, so that empty series are keys without rows.
+    """
+    deduped = unique_points(chosen.select("expression", "points"))
+    rows = deduped.select("expression", F.explode("points").alias("_p")).select(
+        "expression", "_p.real_date", "_p.value"
+    )
+    return rows, chosen.select("expression").distinct()
