@@ -40,6 +40,19 @@ def is_weekday(d: Column) -> Column:
     return ~F.dayofweek(d).isin(1, 7)
 
 
+def _with_next(arr: Column) -> Column:
+    """Pair every element with the next one (null for the last): ``{cur, nxt}`` structs.
+
+    Lambdas then look only at their own element, never back at the whole array.
+    """
+    return F.arrays_zip(arr.alias("cur"), F.slice(arr, 2, F.greatest(F.size(arr), F.lit(1))).alias("nxt"))
+
+
+def _last_of_run(x: Column) -> Column:
+    """True when the next element has another date (or there is none)."""
+    return x["nxt"].isNull() | (x["nxt"]["real_date"] != x["cur"]["real_date"])
+
+
 def align_calendar(
     df: DataFrame,
     calendar: str | Column = "weekdays",
@@ -69,10 +82,7 @@ def align_calendar(
     )
     # Sorted by date then order, so the last element of each date run is the one to keep.
     pts = F.col("_pts")
-    uniq = F.filter(
-        pts,
-        lambda x, i: (i + 1 == F.size(pts)) | (F.get(pts, i + 1)["real_date"] != x["real_date"]),
-    )
+    uniq = F.transform(F.filter(_with_next(pts), lambda x: _last_of_run(x)), lambda x: x["cur"])
     days = F.filter(
         F.sequence(F.get(pts, 0)["real_date"], F.get(pts, F.size(pts) - 1)["real_date"]), on_calendar
     )
@@ -87,9 +97,8 @@ def align_calendar(
     )
     merged = grouped.select(*keys, *carry, F.sort_array(F.concat(day_entries, obs_entries)).alias("_m"))
     m = F.col("_m")
-    kept = F.filter(
-        m,
-        lambda x, i: (x["src"] == 1) | (i + 1 == F.size(m)) | (F.get(m, i + 1)["real_date"] != x["real_date"]),
+    kept = F.transform(
+        F.filter(_with_next(m), lambda x: (x["cur"]["src"] == 1) | _last_of_run(x)), lambda x: x["cur"]
     )
     return merged.select(*keys, *carry, F.explode(kept).alias("_p")).select(
         *keys, *carry, "_p.real_date", "_p.value"

@@ -172,9 +172,10 @@ def revision_report(new_long: DataFrame, old_long: DataFrame) -> DataFrame:
 def unique_points(df: DataFrame, column: str = "points") -> DataFrame:
     """Replace a record's points by one entry per date: the last one in landed order.
 
-    Works inside the array (sort by date then position, keep the last of each date
-    run), so no shuffle is needed; entries with an unreadable date are dropped. The
-    sorted array is its own column, so each record sorts once.
+    Works inside the array: sort by date then position, pair every entry with the
+    next one (``arrays_zip`` with the array shifted by one) and keep the entries
+    whose next entry has another date. Entries with an unreadable date are dropped.
+    No shuffle is needed and each record is sorted once.
     """
     indexed = F.transform(
         column,
@@ -182,8 +183,11 @@ def unique_points(df: DataFrame, column: str = "points") -> DataFrame:
     )
     ordered = df.withColumn("_ordered", F.sort_array(F.filter(indexed, lambda p: p["real_date"].isNotNull())))
     o = F.col("_ordered")
-    last = F.filter(o, lambda p, i: (i + 1 == F.size(o)) | (F.get(o, i + 1)["real_date"] != p["real_date"]))
-    points = F.transform(last, lambda p: F.struct(p["real_date"].alias("real_date"), p["value"].alias("value")))
+    pairs = F.arrays_zip(o.alias("cur"), F.slice(o, 2, F.greatest(F.size(o), F.lit(1))).alias("nxt"))
+    last = F.filter(pairs, lambda x: x["nxt"].isNull() | (x["nxt"]["real_date"] != x["cur"]["real_date"]))
+    points = F.transform(
+        last, lambda x: F.struct(x["cur"]["real_date"].alias("real_date"), x["cur"]["value"].alias("value"))
+    )
     return ordered.withColumn(column, points).drop("_ordered")
 
 
