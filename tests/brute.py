@@ -346,3 +346,37 @@ def run_requests(folder):
         for d, v in answer(r["points"], *spec):
             out.append((k[0], k[1], d, v))
     return out
+
+
+KEY = __import__("re").compile(r"^DB\(([^,()]+),([^,()]+),([^,()]+)\)$")
+
+
+def key_parts(expression):
+    """(cid, xcat, ticker, metric) of a key; xcat None without an underscore."""
+    m = KEY.match(expression or "")
+    if not m:
+        return None, None, None, None
+    ticker, metric = m.group(2), m.group(3)
+    cid, _, xcat = ticker.partition("_")
+    return cid, (xcat if "_" in ticker else None), ticker, metric
+
+
+def incoming_latest(folder):
+    """Per expression the latest record with data, points deduplicated by date (last wins)."""
+    recs = [r for r in records(load(folder, "landing")) if r["points"] is not None]
+    out = {}
+    for e, r in latest(recs, lambda r: r["expression"]).items():
+        pts = {}
+        for d, v in r["points"]:
+            if d is not None:
+                pts[d] = v
+        out[e] = pts
+    return out
+
+
+def upsert_landings(folder, old_rows):
+    """``old_rows``: (expression, real_date, value) of the deduplicated store."""
+    incoming = incoming_latest(folder)
+    rows = [(e, d, v) for e, d, v in old_rows if e not in incoming]
+    rows += [(e, d, v) for e, pts in incoming.items() for d, v in pts.items()]
+    return [(e, d, v, *key_parts(e)) for e, d, v in rows]
