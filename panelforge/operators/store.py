@@ -32,10 +32,9 @@ def dedupe_store(store: DataFrame) -> DataFrame:
     cleaned = clean_values(store)
     # Struct order compares fields left to right and puts null first, so the
     # maximum is the latest stored row and, among those, the greatest value.
-    pick = F.max_by(
-        F.struct("value", "cid", "xcat", "ticker", "metric", "stored_at"),
-        F.struct("stored_at", "value"),
-    )
+    # Rows equal on both may still differ in their key parts; the remaining fields
+    # break the tie, so the pick does not depend on partitioning.
+    pick = F.max(F.struct("stored_at", "value", "cid", "xcat", "ticker", "metric"))
     return (
         cleaned.groupBy("expression", "real_date")
         .agg(pick.alias("_row"))

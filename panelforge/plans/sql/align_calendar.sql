@@ -4,7 +4,9 @@ WITH s AS (
 ), d AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY expression, real_date
-                                 ORDER BY stored_at DESC, value DESC NULLS LAST) AS rn FROM s
+                                 ORDER BY stored_at DESC, value DESC NULLS LAST,
+                                 cid DESC NULLS LAST, xcat DESC NULLS LAST,
+                                 ticker DESC NULLS LAST, metric DESC NULLS LAST) AS rn FROM s
   ) WHERE rn = 1 AND dayofweek(real_date) NOT IN (0, 6)
 ), b AS (
   SELECT expression, min(real_date) AS lo, max(real_date) AS hi FROM d GROUP BY expression

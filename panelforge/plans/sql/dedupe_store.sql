@@ -5,6 +5,8 @@ WITH s AS (
 SELECT expression, real_date, value, cid, xcat, ticker, metric, stored_at
 FROM (
   SELECT *, row_number() OVER (PARTITION BY expression, real_date
-                               ORDER BY stored_at DESC, value DESC NULLS LAST) AS rn
+                               ORDER BY stored_at DESC, value DESC NULLS LAST,
+                                 cid DESC NULLS LAST, xcat DESC NULLS LAST,
+                                 ticker DESC NULLS LAST, metric DESC NULLS LAST) AS rn
   FROM s
 ) WHERE rn = 1

@@ -124,10 +124,11 @@ def convert_period(spark: SparkSession, folder: str, conversion: str = "last") -
 def monthly_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Every ticker's four metrics at month ends (last value), one row per ticker and month."""
     t = Tables(spark, folder)
-    keys = ("expression", "ticker", "metric")
-    aligned = _aligned_store(t, carry=("ticker", "metric"))
-    monthly = cal.resample(aligned, "month", "last", keys=keys)
-    wide = reshape.to_wide(monthly)
+    monthly = cal.resample(_aligned_store(t), "month", "last")
+    # Ticker and metric come from the deduplicated rows of each expression; the
+    # distinct parts are one row per series, a small side of the join.
+    parts = store(t).select("expression", "ticker", "metric").distinct()
+    wide = reshape.to_wide(monthly.join(parts, "expression"))
     return wide.select("ticker", "real_date", *reshape.PANEL_METRICS)
 
 
