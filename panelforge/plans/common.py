@@ -19,9 +19,23 @@ def store(t: Tables) -> DataFrame:
     return dedupe_store(t.store_points)
 
 
+def spread_landing(landing: DataFrame) -> DataFrame:
+    """Landing rows spread over every core when the scan yields fewer partitions.
+
+    A page body can be megabytes of JSON and parsing it is the costly step. When a
+    landing table arrives as a few large files, the scan makes a few tasks; a
+    round-robin repartition then lets all cores parse. With many input files the
+    scan is already parallel and nothing is added.
+    """
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() < cores:
+        return landing.repartition(cores)
+    return landing
+
+
 def pages(t: Tables) -> DataFrame:
     """Every landing row parsed and labelled (see :func:`parse_pages`)."""
-    return parse_pages(t.landing)
+    return parse_pages(spread_landing(t.landing))
 
 
 def records(t: Tables) -> DataFrame:
