@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, functions as F
 
 from panelforge.operators.store import dedupe_store
@@ -14,6 +17,20 @@ EXAMPLE_START = "2020-01-25"
 EXAMPLE_END = "2023-02-05"
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept in executor memory (spilling to disk) for the block, then released.
+
+    Used where one derived input feeds several writes, such as the chosen records of
+    a store change, whose rows and keys would otherwise each parse the pages again.
+    """
+    kept = df.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def store(t: Tables) -> DataFrame:
     """The store with NaN read as null and one row per (expression, real_date)."""
     return dedupe_store(t.store_points)

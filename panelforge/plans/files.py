@@ -12,7 +12,7 @@ from panelforge.functions.keys import DEFAULT_GROUP, flat_file_path, format_expr
 from panelforge.operators import answer, audit, exchange, records as rec
 from panelforge.operators.reshape import to_nested as nest
 from panelforge.operators.store import STORE_COLUMNS, with_key_parts
-from panelforge.plans.common import chosen_request, pages, store
+from panelforge.plans.common import chosen_request, pages, persisted, store
 from panelforge.session import fresh_folder
 from panelforge.sinks import store as sink
 from panelforge.sinks.files import read_json_records, write_json_records
@@ -174,9 +174,15 @@ def _received(t: Tables, request_id: str | None) -> DataFrame:
 
 def _wide_for_request(spark: SparkSession, t: Tables, request_id: str | None, root: str) -> DataFrame:
     """Write the touched tickers' merged wide files; return the received expressions."""
-    received = _received(t, request_id)
+    with persisted(_received(t, request_id)) as received:
+        return _write_wide(spark, t, received, root)
+
+
+def _write_wide(spark: SparkSession, t: Tables, received: DataFrame, root: str) -> DataFrame:
     rows, keys = rec.incoming_series(received)
-    keys = with_key_parts(keys)
+    # The keys are read back from disk, so they outlive the received records.
+    keys.write.mode("overwrite").parquet(f"{root}/_received")
+    keys = with_key_parts(spark.read.parquet(f"{root}/_received"))
     placed_keys = keys.where(F.col("xcat").isNotNull())
     keys.where(F.col("xcat").isNull()).select("expression").write.mode("overwrite").parquet(f"{root}/_unplaced")
     touched = placed_keys.select("ticker").distinct()
@@ -245,11 +251,11 @@ def query_series_flat_files(
     """Save one request's series as ``<expression>.csv`` files; return the manifest."""
     t = Tables(spark, folder)
     target = root or fresh_folder(spark, "series")
-    received = _received(t, request_id)
-    rows, keys = rec.incoming_series(received)
-    texts = exchange.series_file_texts(rows, keys)
-    write_named_files(spark, texts.select(flat_file_path("expression").alias("path"), "content"), target)
-    manifest = keys.select("expression", flat_file_path("expression").alias("file"))
-    manifest.write.mode("overwrite").parquet(f"{target}/_manifest")
+    with persisted(_received(t, request_id)) as received:
+        rows, keys = rec.incoming_series(received)
+        texts = exchange.series_file_texts(rows, keys)
+        write_named_files(spark, texts.select(flat_file_path("expression").alias("path"), "content"), target)
+        manifest = keys.select("expression", flat_file_path("expression").alias("file"))
+        manifest.write.mode("overwrite").parquet(f"{target}/_manifest")
     return spark.read.parquet(f"{target}/_manifest")
 
