@@ -64,8 +64,8 @@ def import_exchange_csv(
     chosen = long.join(winner, ["expression", "file_path"], "left_semi").where(F.col("real_date").isNotNull())
     rows = chosen.groupBy("expression", "real_date").agg(F.max_by("value", "line_no").alias("value"))
     path = store_path or fresh_folder(spark, "store")
-    sink.overwrite_store(store(t).select(*STORE_COLUMNS), path, validate=False)
-    sink.merge_into_store(spark, path, rows, winner.select("expression"))
+    with persisted(rows) as incoming:
+        sink.overwrite_with_series(spark, path, store(t), incoming, winner.select("expression"))
     registry = t.registry.join(winner, "expression", "left_anti")
     fresh = with_key_parts(winner.select("expression")).select(
         "expression", "cid", "xcat", "ticker", "metric",
