@@ -6,10 +6,15 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from panelforge.llm.lm_scores import score_texts
 from panelforge.llm.mixing import mix_copies
 from panelforge.llm.packing import group_steps, pack_documents
+from panelforge.llm.quality import COUNTS, judge_quality
 from panelforge.llm.sharding import shard_documents
+from panelforge.llm.simhash import near_copies
+from panelforge.llm.sketches import edited_text, resemblance, sketch, sketch_text, with_next
 from panelforge.llm.stored import stored
+from panelforge.llm.toxicity import learn_lexicon, score_toxicity
 from panelforge.llm.url_rules import apply_url_rules
 from panelforge.sources.tables import read_table
 
@@ -58,3 +63,52 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half corpora takes from each document."""
     copies = mix_copies(read_table(spark, folder, "documents"), word_count(), SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
     return copies.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document and the group of near-copies it belongs to."""
+    found = near_copies(read_table(spark, folder, "documents").select("doc_id", "text"), words=3, radius=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).select("doc_id", "fingerprint", "component_id")
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited version of it, and tell how alike they are.
+
+    In the edited version the next document takes the place of the last half.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = with_next(docs.withColumn("sketch", sketch(F.col("text"))), ["text", "sketch"])
+    edited = own.withColumn("edited", edited_text(F.col("text"), F.col("next_text")))
+    edited = edited.withColumn("edited_sketch", sketch(F.col("edited")))
+    return edited.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        sketch_text(F.col("sketch")).alias("fingerprint"),
+        sketch_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+    )
+
+
+def _part(parts: int) -> Column:
+    """A number below ``parts`` that depends on the document's id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def filter_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the quality of every document by counts and by its language's perplexity band."""
+    judged = judge_quality(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "perplexity")
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; labels of a fifth of the ids are held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    lexicon = learn_lexicon(docs, read_table(spark, folder, "labels").where(_part(5) != 0))
+    return score_toxicity(docs, lexicon).select("doc_id", (_part(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of the ids teach the models nothing."""
+    return score_texts(read_table(spark, folder, "documents").select("doc_id", "text"), _part(7) == 2)
