@@ -10,6 +10,7 @@ from panelforge.llm.lm_scores import score_texts
 from panelforge.llm.mixing import mix_copies
 from panelforge.llm.packing import group_steps, pack_documents
 from panelforge.llm.quality import COUNTS, judge_quality
+from panelforge.llm.repeats import cut_repeats
 from panelforge.llm.sharding import shard_documents
 from panelforge.llm.simhash import near_copies
 from panelforge.llm.sketches import edited_text, resemblance, sketch, sketch_text, with_next
@@ -112,3 +113,9 @@ def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a seventh of the ids teach the models nothing."""
     return score_texts(read_table(spark, folder, "documents").select("doc_id", "text"), _part(7) == 2)
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur again."""
+    cut = cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
