@@ -86,7 +86,7 @@ def _next_words(text: Column) -> Column:
     words = F.filter(F.split(plain, r"[^\p{L}\p{M}]+"), lambda w: w != "")
 
     def pairs(own: Column) -> Column:
-        return F.transform(own, lambda w, i: F.struct(w.alias("word"), F.coalesce(F.get(own, i + 1), F.lit("")).alias("after")))
+        return F.transform(own, lambda w, i: F.concat(w, F.lit(" "), F.coalesce(F.get(own, i + 1), F.lit(""))))
 
     return F.array_distinct(F.transform(F.array(words), pairs)[0])  # so that the words are found once
 
@@ -103,8 +103,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     some = [known.where(c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for c, n in (("toxic = 1", TOXIC_SAMPLE), ("toxic = 0", CLEAN_SAMPLE))]
     chosen = F.broadcast(some[0].unionByName(some[1]))  # bounded by the two limits
     sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled-texts")
-    pairs = sample.select("toxic", F.explode(_next_words(F.col("text"))).alias("pair")).select("toxic", "pair.*")
-    pairs = stored(pairs.groupBy("word", "after").agg(F.max("toxic").alias("toxic"), F.count("*").alias("texts")), "word-pairs")
+    pairs = sample.select("toxic", F.explode(_next_words(F.col("text"))).alias("pair"))
+    pairs = pairs.groupBy("pair").agg(F.max("toxic").alias("toxic"), F.count("*").alias("texts"))
+    halves = (F.substring_index("pair", " ", i).alias(name) for i, name in ((1, "word"), (-1, "after")))
+    pairs = stored(pairs.select(*halves, "toxic", "texts"), "word-pairs")
     toxic, every = pairs.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < every:
         return Lexicon({}, [])
