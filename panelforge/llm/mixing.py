@@ -119,8 +119,9 @@ def settle_copies(shares: DataFrame, key: str = "key", seed: int = 42) -> DataFr
 
     ``place`` numbers the sources and ``key`` is a number that tells rows apart. Returns
     the columns with ``copies``. The words of a source, ``size`` times ``copies``, come to
-    the sum of ``size`` times ``share`` but for a short document. Rows of size 0 are taken
-    ``share`` times, rounded at random. The same rows give the same result on any cluster.
+    the sum of ``size`` times ``share`` but for a short document, or for a long one that
+    outweighs all others of its source. Rows of size 0 are taken ``share`` times, rounded at
+    random. The same rows give the same result on any cluster.
     """
     spark = shares.sparkSession
     cells = max(1, -(-shares.count() // CELL_ROWS))

@@ -104,14 +104,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     chosen = F.broadcast(some[0].unionByName(some[1]))  # bounded by the two limits
     sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "labelled-texts")
     pairs = sample.select("toxic", F.explode(_next_words(F.col("text"))).alias("pair"))
-    pairs = pairs.groupBy("pair").agg(F.max("toxic").alias("toxic"), F.count("*").alias("texts"))
+    pairs = pairs.groupBy("pair").agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean"), F.count("*").alias("texts"))
     halves = (F.substring_index("pair", " ", i).alias(name) for i, name in ((1, "word"), (-1, "after")))
-    pairs = stored(pairs.select(*halves, "toxic", "texts"), "word-pairs")
-    toxic, every = pairs.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    pairs = stored(pairs.select(*halves, "toxic", "clean", "texts"), "word-pairs")
+    both = F.col("toxic") + F.col("clean")  # a pair found in both kinds of documents speaks for both
+    toxic, every = pairs.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(both), F.lit(0))).first()
     if not 0 < toxic < every:
         return Lexicon({}, [])
     starts = F.transform(F.sequence(F.lit(STEM[0]), F.least(F.length("word"), F.lit(STEM[-1]))), lambda n: F.substring("word", F.lit(1), n))
-    words = pairs.where(F.length("word") >= STEM[0]).groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    words = pairs.where(F.length("word") >= STEM[0]).groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(both).alias("n"))
     counted = words.select(F.explode(starts).alias("stem"), "t", "n").groupBy("stem").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
     share = toxic / every
     rate, clean = F.col("t") / F.col("n"), F.col("n") - F.col("t")
