@@ -9,7 +9,7 @@ DEFAULT_GROUP = "MACRO"
 DEFAULT_METRICS = ("value", "grading", "eop_lag", "mop_lag")
 
 # A well-formed key: DB( then three non-empty parts without commas or parentheses, then ).
-EXPRESSION_PATTERN = r"^DB\(([^,()]+),([^,()]+),([^,()]+)\)$"
+EXPRESSION_PATTERN = r"^DB\(([^,()]+),([^,()]+),([^,()]+)\)\z"
 
 
 def _col(c: Column | str) -> Column:

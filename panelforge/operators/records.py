@@ -52,21 +52,24 @@ def pick_latest(
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in keep])
 
 
-def latest_series_versions(records: DataFrame) -> DataFrame:
-    """Per expression, the latest landed record whose time-series is not null."""
-    return pick_latest(records.where("has_series"), ["expression"])
+def latest_series_versions(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """Per expression, the latest landed record whose time-series is not null.
+
+    Name the ``columns`` that are needed where the points aren't: they are most of a record.
+    """
+    return pick_latest(records.where("has_series"), ["expression"], columns=columns)
 
 
 def available_series(records: DataFrame) -> DataFrame:
     """Per (request, expression) with data (empty included): points of its latest landing."""
-    return pick_latest(records.where("has_series"), ["request_id", "expression"]).select(
+    return pick_latest(records.where("has_series"), ["request_id", "expression"], columns=["n_points"]).select(
         "request_id", "expression", "n_points"
     )
 
 
 def unavailable_series(records: DataFrame) -> DataFrame:
     """Per (request, expression) answered with a null time-series: its message and report."""
-    picked = pick_latest(records.where(~F.col("has_series")), ["request_id", "expression"])
+    picked = pick_latest(records.where(~F.col("has_series")), ["request_id", "expression"], columns=["message"])
     message = F.coalesce(F.col("message"), F.lit(STOCK_MESSAGE))
     return picked.select(
         "request_id",
@@ -113,9 +116,7 @@ def series_states(requests: DataFrame, records: DataFrame) -> DataFrame:
     ``with_nulls`` (some value null or NaN) and ``complete``.
     """
     wanted = requests.select("request_id", "expression").distinct()
-    latest = pick_latest(records, ["request_id", "expression"]).select(
-        "request_id", "expression", "has_series", "n_points", "n_null"
-    )
+    latest = pick_latest(records, ["request_id", "expression"], columns=["has_series", "n_points", "n_null"])
     state = (
         F.when(F.col("has_series").isNull(), F.lit("absent"))
         .when(~F.col("has_series"), F.lit("unavailable"))
@@ -143,19 +144,17 @@ def coverage(states: DataFrame) -> DataFrame:
     ).withColumn("share_obtained", F.col("n_obtained") / F.col("n_requested"))
 
 
-def revision_report(new_long: DataFrame, old_long: DataFrame) -> DataFrame:
+def revision_report(new_long: DataFrame, landed: DataFrame, old_long: DataFrame, stored: DataFrame) -> DataFrame:
     """Dated values that the latest landings add, remove or change against the store.
 
-    Only expressions present in both inputs are compared. Null equals null; null
-    against a number is a change.
+    Only expressions in both ``landed`` and ``stored`` are compared. Those are keys, so a
+    series that landed empty removes all its dates. Null equals null; null against a
+    number is a change.
     """
-    common = new_long.select("expression").distinct().join(
-        old_long.select("expression").distinct(), "expression", "left_semi"
-    )
-    new = new_long.join(common, "expression", "left_semi").select(
+    new = new_long.join(stored, "expression", "left_semi").select(
         "expression", "real_date", F.col("value").alias("new_value"), F.lit(True).alias("_in_new")
     )
-    old = old_long.join(common, "expression", "left_semi").select(
+    old = old_long.join(landed, "expression", "left_semi").select(
         "expression", "real_date", F.col("value").alias("old_value"), F.lit(True).alias("_in_old")
     )
     both = old.join(new, ["expression", "real_date"], "full_outer")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,10 +12,8 @@ from panelforge.operators.store import dedupe_store
 from panelforge.sources.pages import parse_pages, series_records
 from panelforge.sources.tables import Tables
 
-# The date window of the client's own usage example (both ends fall on weekends);
-# jobs that show a date-limited view use it unless told otherwise.
-EXAMPLE_START = "2020-01-25"
-EXAMPLE_END = "2023-02-05"
+# The first day that series can have.
+FIRST_DAY = "1990-01-01"
 
 
 @contextmanager
@@ -36,23 +35,9 @@ def store(t: Tables) -> DataFrame:
     return dedupe_store(t.store_points)
 
 
-def spread_landing(landing: DataFrame) -> DataFrame:
-    """Landing rows spread over every core when the scan yields fewer partitions.
-
-    A page body can be megabytes of JSON and parsing it is the costly step. When a
-    landing table arrives as a few large files, the scan makes a few tasks; a
-    round-robin repartition then lets all cores parse. With many input files the
-    scan is already parallel and nothing is added.
-    """
-    cores = landing.sparkSession.sparkContext.defaultParallelism
-    if landing.rdd.getNumPartitions() < cores:
-        return landing.repartition(cores)
-    return landing
-
-
 def pages(t: Tables) -> DataFrame:
     """Every landing row parsed and labelled (see :func:`parse_pages`)."""
-    return parse_pages(spread_landing(t.landing))
+    return parse_pages(t.landing)
 
 
 def records(t: Tables) -> DataFrame:
@@ -60,6 +45,11 @@ def records(t: Tables) -> DataFrame:
     return series_records(pages(t))
 
 
+def today() -> str:
+    """The current day in UTC."""
+    return dt.datetime.now(dt.timezone.utc).date().isoformat()
+
+
 def chosen_request(t: Tables, request_id: str | None = None) -> DataFrame:
     """One row ``request_id``: the given one, or else the first logged request.
 

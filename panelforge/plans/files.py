@@ -132,15 +132,14 @@ def write_series_csv(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def write_manifest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Which wide file holds each series with a category, saved next to the files."""
+    """Write the wide files, and next to them which of them holds each series with a category."""
     t = Tables(spark, folder)
     target = root or fresh_folder(spark, "wide")
+    write_wide_csv(spark, folder, target)
     both = t.store_points.select("expression", "ticker", "xcat").unionByName(t.registry.select("expression", "ticker", "xcat"))
-    manifest = (
-        both.where(F.col("xcat").isNotNull())
-        .select("expression", wide_file_path("xcat", "ticker").alias("file"))
-        .distinct()
-    )
+    series = both.where(F.col("xcat").isNotNull()).groupBy("expression").agg(F.max("ticker").alias("ticker"))
+    placed = _ticker_metrics(t).select("ticker", wide_file_path("xcat", "ticker").alias("file"))
+    manifest = series.join(placed, "ticker").select("expression", "file")
     manifest.write.mode("overwrite").parquet(f"{target}/_manifest")
     return spark.read.parquet(f"{target}/_manifest")
 

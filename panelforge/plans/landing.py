@@ -49,7 +49,8 @@ def unavailable_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_series_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Per expression, the latest landed record with data, and its point counts."""
-    latest = rec.latest_series_versions(records(Tables(spark, folder)))
+    shown = ["request_id", "page_ref", "landed_at", "n_points", "n_null"]
+    latest = rec.latest_series_versions(records(Tables(spark, folder)), shown)
     return latest.select("expression", "request_id", "page_ref", "landed_at", "n_points", "n_null")
 
 
@@ -132,9 +133,9 @@ def load_catalogue(spark: SparkSession, folder: str, strict: bool = False) -> Da
 def revision_report(spark: SparkSession, folder: str) -> DataFrame:
     """Dated values that the latest landings add, remove or change against the store."""
     t = Tables(spark, folder)
-    new = rec.to_long(records(t))
+    new, landed = rec.incoming_series(rec.latest_series_versions(records(t), ["points"]))
     old = store(t).select(*LONG_COLUMNS)
-    return rec.revision_report(new, old)
+    return rec.revision_report(new, landed, old, t.store_points.select("expression").distinct())
 
 
 def replaced_series(spark: SparkSession, folder: str, request_id: str | None = None) -> DataFrame:

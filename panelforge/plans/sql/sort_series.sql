@@ -1,2 +1,2 @@
--- Every store row, NaN read as null.
-SELECT expression, real_date, CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM store_points
+-- Every store row as it is.
+SELECT expression, real_date, value FROM store_points

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelforge.operators import calendar as cal
 from panelforge.operators import reshape, store as st
-from panelforge.plans.common import EXAMPLE_END, EXAMPLE_START, chosen_request, request_rows, store
+from panelforge.plans.common import FIRST_DAY, chosen_request, request_rows, store, today
 from panelforge.sources.tables import Tables
 
 
@@ -38,17 +38,17 @@ def duplicate_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sort_series(spark: SparkSession, folder: str) -> DataFrame:
-    """All store rows (repeats included) ordered by expression, then date."""
-    rows = st.clean_values(Tables(spark, folder).store_points).select(*st.LONG_COLUMNS)
+    """All store rows as they are (repeats and NaN included) ordered by expression, then date."""
+    rows = Tables(spark, folder).store_points.select(*st.LONG_COLUMNS)
     return st.sort_series(rows)
 
 
 def filter_dates(
-    spark: SparkSession, folder: str, start_date: str = EXAMPLE_START, end_date: str = EXAMPLE_END
+    spark: SparkSession, folder: str, start_date: str = FIRST_DAY, end_date: str | None = None
 ) -> DataFrame:
-    """Deduplicated store rows inside an inclusive date window."""
+    """Deduplicated store rows inside an inclusive date window, by default up to today (UTC)."""
     rows = store(Tables(spark, folder)).select(*st.LONG_COLUMNS)
-    return st.filter_dates(rows, start_date, end_date)
+    return st.filter_dates(rows, start_date, end_date or today())
 
 
 def select_series(spark: SparkSession, folder: str, request_id: str | None = None) -> DataFrame:
@@ -73,10 +73,10 @@ def ticker_panel(
     spark: SparkSession,
     folder: str,
     cid: str | None = None,
-    start_date: str = EXAMPLE_START,
-    end_date: str = EXAMPLE_END,
+    start_date: str = FIRST_DAY,
+    end_date: str | None = None,
 ) -> DataFrame:
-    """One cross-section's tickers, four metrics, between two dates.
+    """One cross-section's tickers, four metrics, between two dates, by default up to today (UTC).
 
     Without ``cid`` the cross-section with the most stored rows is shown (ties by
     the smaller name), found with a one-row aggregate that is joined, not collected.
@@ -84,7 +84,7 @@ def ticker_panel(
     reaches the Parquet scan.
     """
     t = Tables(spark, folder)
-    rows = st.filter_dates(store(t), start_date, end_date)
+    rows = st.filter_dates(store(t), start_date, end_date or today())
     if cid is None:
         top = (
             t.store_points.groupBy("cid")

@@ -34,7 +34,7 @@ def write_summary(spark: SparkSession, summary: DataFrame, root: str, stamp: str
         "n_cols",
         F.array_join("expressions", LIST_SEPARATOR).alias("expressions"),
     )
-    flat.coalesce(1).write.mode("error").option("header", "true").csv(target)
+    flat.write.mode("error").option("header", "true").csv(target)
     return target
 
 
