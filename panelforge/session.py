@@ -62,15 +62,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def cut_lineage(spark: SparkSession, df: DataFrame, label: str = "step") -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return it with a short plan.
 

@@ -85,3 +85,31 @@ def test_snapshot_summary_covers_only_the_group(spark, small):
 @pytest.mark.parametrize("job", ["dedupe_store", "to_wide"])
 def test_views_run_on_odd_rows(spark, odd, job):
     assert getattr(views, job)(spark, odd).count() > 0
+
+
+def test_a_second_change_keeps_the_first(spark, tmp_path):
+    """Made-up series: the store starts with A and B; A changes, then C comes, then a write fails."""
+    from pyspark.sql import functions as F
+
+    from panelforge.functions.keys import split_ticker
+    from panelforge.sinks import store as sink
+
+    def points(**values):
+        made = [(f"DB(MACRO,USD_{name},value)", f"USD_{name}", "value", v) for name, v in values.items()]
+        df = spark.createDataFrame(made, "expression string, ticker string, metric string, value double")
+        cid, xcat = split_ticker("ticker")
+        return df.withColumns({"cid": cid, "xcat": xcat, "real_date": F.lit("2024-01-05").cast("date")})
+
+    def held():
+        return {r.ticker[4:]: r.value for r in sink.read_store(spark, path).collect()}
+
+    path, given = str(tmp_path / "store"), points(A=1.0, B=2.0).select(*STORE_COLUMNS)
+    for change in (points(A=5.0), points(C=7.0)):
+        sink.overwrite_with_series(spark, path, given, change, change.select("expression"))
+    assert held() == {"A": 5.0, "B": 2.0, "C": 7.0}
+    untouched = sorted(p.name for p in (tmp_path / "store" / "xcat=B").iterdir())
+    broken = points(A=9.0).withColumn("value", F.when(F.col("value") > 0, F.raise_error(F.lit("forced"))).cast("double"))
+    with pytest.raises(Exception, match="forced"):
+        sink.overwrite_with_series(spark, path, given, broken, broken.select("expression"))
+    assert held() == {"A": 5.0, "B": 2.0, "C": 7.0}
+    assert sorted(p.name for p in (tmp_path / "store" / "xcat=B").iterdir()) == untouched
