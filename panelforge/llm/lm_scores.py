@@ -1,8 +1,8 @@
 """How likely texts are: by partial matching over bytes, and by word frequencies.
 
-Both models learn from chosen documents of the corpus. Frequent words, a bounded number, go
-to every task; the others are looked up with a join, so no part of the vocabulary is left
-out and none of it has to fit in memory.
+Both models learn from chosen documents of the corpus. Frequent words and byte sequences, a
+bounded number, go to every task; the others are looked up with a join, so nothing that was
+counted is left out and none of it has to fit in memory.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from panelforge.llm.byte_grams import CHUNK, END, SortedHashes, block_sums, collected, count_grams, summed, text_blocks
+from panelforge.llm.byte_grams import CHUNK, END, SHORT, SortedHashes, block_sums, count_grams, frequent, frequent_logs, rest_logs, short_grams, summed, text_blocks
 from panelforge.llm.ppm import PartialMatching
 from panelforge.llm.stored import stored
 
 ORDER = 5  # bytes of context
-MOST_GRAMS = 8_000_000  # entries of the byte model
+MOST_GRAMS = 8_000_000  # byte sequences that every task knows
 FREQUENT = 200_000  # words that every task knows
 
 
@@ -48,19 +48,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return stored(docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def frequent_words(words: DataFrame, most: int) -> DataFrame:
-    """All words from some count on, ``most`` of them at most. The count is a power of two."""
-    by_size = words.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().orderBy(F.desc("size")).collect()
-    least, there = 64, 0
-    for size, n in by_size:  # a row for each power of two
-        there += n
-        if there > most:
-            break
-        least = size
-    return words.where(F.col("n") >= F.lit(2.0**least))
-
-
-SCORED = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, common double, score double, rare array<long>"
+SCORED = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, common double, score double, rare array<long>, rest array<long>"
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -76,18 +64,24 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     training = docs.where("not held_out")
     words = count_words(training)
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = frequent_words(words, FREQUENT).toArrow()
+    common = frequent(words, FREQUENT).toArrow()
     common = SortedHashes(common["word"].to_numpy().view(np.uint64), common["n"].to_numpy())
-    order, codes, counts = collected(count_grams(training, ORDER), ORDER, MOST_GRAMS)
-    models = docs.sparkSession.sparkContext.broadcast((PartialMatching(order, codes, counts), common))
+    grams = count_grams(training, ORDER)
+    shorter = docs.sparkSession.sparkContext.broadcast(PartialMatching(SHORT, *short_grams(grams, F.sum("n"))))
+
+    def model(codes: np.ndarray, counts: np.ndarray) -> PartialMatching:
+        return PartialMatching(ORDER, codes, counts, shorter.value)
+
+    models = docs.sparkSession.sparkContext.broadcast((frequent_logs(grams, MOST_GRAMS, model), common))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common = models.value
+        logs, common = models.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             at = 0
             for parts in text_blocks(t.as_py() for t in batch["text"]):
-                sums = block_sums(parts, model.order, model.log10)
+                rest: list[np.ndarray] = []
+                sums = block_sums(parts, ORDER, logs.known, rest)
                 out = []
                 for part, total in zip(parts, sums.tolist(), strict=True):
                     hashes = word_hashes(part)
@@ -95,16 +89,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     known = float(np.log10(n[there].astype(float) + 1).sum())
                     out.append((row, len(hashes), int(there.sum()), known, total, hashes[~there].view(np.int64)))
                     row += 1
-                rows, sizes, known, logs, totals, rare = zip(*out, strict=True)
+                rows, sizes, known, common_logs, totals, rare = zip(*out, strict=True)
                 here = batch.slice(at, len(parts))
                 at += len(parts)
-                columns = [pa.array(rows), here["doc_id"], here["held_out"], pa.array(sizes), pa.array(known), pa.array(logs), pa.array(totals), pa.array(rare, pa.list_(pa.int64()))]
+                columns = [pa.array(rows), here["doc_id"], here["held_out"], pa.array(sizes), pa.array(known), pa.array(common_logs), pa.array(totals)]
+                columns += [pa.array(rare, pa.list_(pa.int64())), pa.array([r.view(np.int64) for r in rest], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in SCORED.split(", ")])
 
     scored = stored(docs.mapInArrow(score, SCORED), "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     found = rare.join(words, "word").groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
-    whole = scored.drop("rare").join(found, "row", "left")
+    whole = scored.drop("rare", "rest").join(found, "row", "left").join(rest_logs(scored, grams, model), "row", "left")
     return whole.select(
         "doc_id",
         "held_out",
@@ -112,5 +107,5 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("common") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rest_log", F.lit(0.0))).alias("score"),
     )

@@ -11,20 +11,26 @@ from __future__ import annotations
 
 import numpy as np
 
-from panelforge.llm.byte_grams import SortedHashes, find, summed
+from panelforge.llm.byte_grams import find, summed
 
 
 class PartialMatching:
-    """Log probabilities (base 10) of grams, from the counts of the highest order."""
+    """Log probabilities (base 10) of grams, from the counts of the highest order.
 
-    def __init__(self, order: int, codes: np.ndarray, counts: np.ndarray):
-        self.order = order
-        self.grams, self.counts = [None] * (order + 1), [None] * (order + 1)
-        for k in range(order, -1, -1):
+    ``shorter`` is a model of a lower order. With it, ``codes`` may be a part of all grams: those
+    whose contexts end in some sequences of one byte more than its order.
+    """
+
+    def __init__(self, order: int, codes: np.ndarray, counts: np.ndarray, shorter: PartialMatching | None = None):
+        self.order, first = order, shorter.order + 1 if shorter else 0
+        own = [None] * (order + 1 - first)
+        self.grams, self.counts = (shorter.grams + own, shorter.counts + own) if shorter else (own, own[:])
+        for k in range(order, first - 1, -1):
             self.grams[k], self.counts[k] = codes, counts
             codes, counts = summed(codes & np.uint64((1 << 8 * k) - 1), counts)
-        self.contexts, self.total, self.kinds, self.taken = [], [], [], []
-        for k in range(order + 1):
+        held = (shorter.contexts, shorter.total, shorter.kinds, shorter.taken) if shorter else ([], [], [], [])
+        self.contexts, self.total, self.kinds, self.taken = map(list, held)
+        for k in range(first, order + 1):
             contexts, starts = np.unique(self.grams[k] >> np.uint64(8), return_index=True)
             self.contexts.append(contexts)
             self.total.append(np.add.reduceat(self.counts[k], starts) if len(starts) else self.counts[k])
@@ -35,9 +41,9 @@ class PartialMatching:
                 at, _ = find(self.grams[k - 1], self.grams[k] & np.uint64((1 << 8 * k) - 1))
                 taken = np.add.reduceat(self.counts[k - 1][at], starts)
             self.taken.append(taken)
-        self.known = SortedHashes(self.grams[order], self._log10(self.grams[order]))
 
-    def _log10(self, codes: np.ndarray) -> np.ndarray:
+    def log10(self, codes: np.ndarray) -> np.ndarray:
+        """The log probability of each gram's last byte after the others."""
         out = np.zeros(len(codes))
         rows = np.arange(len(codes))  # of those not predicted yet
         left_out, kinds_out = np.zeros(len(codes)), np.zeros(len(codes))
@@ -57,11 +63,3 @@ class PartialMatching:
             rows = rows[~there]
         out[rows] -= np.log10(np.maximum(256 - len(self.grams[0]), 1))
         return out
-
-    def log10(self, codes: np.ndarray) -> np.ndarray:
-        """The log probability of each gram's last byte after the others."""
-        out, there = self.known.get(codes)
-        if not there.all():
-            missing, back = np.unique(codes[~there], return_inverse=True)
-            out[~there] = self._log10(missing)[back]
-        return out

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.llm import mixing, packing, ppm, repeats, sharding, simhash, sketches, toxicity, url_rules
+from panelforge.llm import lm_scores, mixing, packing, ppm, repeats, sharding, simhash, sketches, toxicity, url_rules
 from panelforge.llm.byte_grams import block_sums, gram_codes, plain_bytes, summed
 from panelforge.llm.kneser_ney import KneserNey
 from panelforge.llm.lm_scores import score_texts
@@ -200,6 +200,17 @@ def test_language_scores(docs, rows, none):
     assert score_texts(none, F.lit(False)).count() == 0 and score_texts(docs, F.lit(True)).count() == len(rows)
 
 
+def test_language_scores_do_not_depend_on_what_tasks_know(docs, rows, monkeypatch):
+    out = F.col("doc_id") % 5 == 0
+    scores = lambda: sorted((r.doc_id is None, r.doc_id or 0, r.score) for r in score_texts(docs, out).collect())
+    codes = np.concatenate([c for i, t, *_ in rows if i is None or i % 5 for c in gram_codes(plain_bytes(t), 5)])
+    own = ppm.PartialMatching(5, *summed(codes, np.ones(len(codes), np.int64)))
+    whole = sorted((i is None, i or 0, sum(own.log10(c).sum() for c in gram_codes(plain_bytes(t), 5))) for i, t, *_ in rows)
+    for most in (lm_scores.MOST_GRAMS, 300):
+        monkeypatch.setattr(lm_scores, "MOST_GRAMS", most)
+        assert [s[2] for s in scores()] == pytest.approx([w[2] for w in whole], rel=1e-5)
+
+
 def test_quality_bands(docs, rows, none):
     found = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert found[65].base_failed and found[70].base_failed and found[70].n_repeat_words == 200  # empty; one word again and again
