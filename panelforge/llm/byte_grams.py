@@ -221,18 +221,3 @@ def rest_logs(scored: DataFrame, grams: DataFrame, model: Callable) -> DataFrame
     rest = scored.select("row", F.explode("rest").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
     logs = gram_logs(grams, rest.select("gram").distinct(), model)
     return rest.join(logs, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("rest_log"))
-
-
-def collected(grams: DataFrame, order: int, most: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The grams of the highest order, up to ``order``, that has at most ``most`` of them.
-
-    All counts go in: those of a lower order are sums over the higher one. Order 2 always
-    has less than 2^24 grams, and the table read here is a model's size, not a corpus's.
-    """
-    while order > 2 and grams.count() > most:
-        order -= 1
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        grams = stored(grams.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "byte-grams")
-    table = grams.toArrow()
-    codes, counts = summed(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
-    return order, codes, counts

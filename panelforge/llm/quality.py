@@ -12,14 +12,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from panelforge.llm.byte_grams import block_sums, collected, count_grams, text_blocks
+from panelforge.llm.byte_grams import SHORT, block_sums, count_grams, frequent_logs, rest_logs, short_grams, text_blocks
 from panelforge.llm.kneser_ney import KneserNey
 from panelforge.llm.stored import stored
 
 SPACE, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
-ORDER, MOST_GRAMS = 3, 8_000_000
+ORDER = 3  # bytes of context
+MOST_GRAMS = 8_000_000  # byte sequences that every task knows; the others are joined
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -60,20 +62,33 @@ def judge_quality(docs: DataFrame, fewest_words: int = 50, most_repeated: int =
     null language is one language, and repeated rows are judged each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
-    order, codes, counts = collected(count_grams(docs, ORDER), ORDER, MOST_GRAMS)
-    model = docs.sparkSession.sparkContext.broadcast(KneserNey(order, codes, counts))
-    schema = "doc_id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", log_perplexity double"
+    grams = count_grams(docs, ORDER)
+    shorter = docs.sparkSession.sparkContext.broadcast(KneserNey(SHORT, *short_grams(grams, F.count("*"))))
+    times = dict(grams.where("n <= 4").groupBy("n").count().collect())
+    seen = [times.get(i, 0) for i in (1, 2, 3, 4)]
+
+    def model(codes: np.ndarray, counts: np.ndarray) -> KneserNey:
+        return KneserNey(ORDER, codes, counts, shorter.value, seen)
+
+    known = docs.sparkSession.sparkContext.broadcast(frequent_logs(grams, MOST_GRAMS, model))
+    schema = "row long, doc_id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", log double, rest array<long>"
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             texts = [t.as_py() or "" for t in batch["text"]]
-            logs = np.concatenate([block_sums(parts, model.value.order, model.value.log10) for parts in text_blocks(iter(texts))])
-            columns = list(map(pa.array, zip(*map(text_counts, texts), strict=True)))
-            each = -logs / np.maximum(columns[0].to_numpy(), 1)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], *columns, pa.array(each)], ["doc_id", "lang", *COUNTS, "log_perplexity"])
+            rest: list[np.ndarray] = []
+            logs = np.concatenate([block_sums(parts, ORDER, known.value.known, rest) for parts in text_blocks(iter(texts))])
+            columns = [pa.array(np.arange(row, row + len(texts))), batch["doc_id"], batch["lang"], *map(pa.array, zip(*map(text_counts, texts), strict=True))]
+            columns += [pa.array(logs), pa.array([r.view(np.int64) for r in rest], pa.list_(pa.int64()))]
+            row += len(texts)
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "lang", *COUNTS, "log", "rest"])
 
     failed = (F.col("n_words") < fewest_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    measured = stored(docs.mapInArrow(measure, schema).withColumn("base_failed", failed), "text-quality")
+    scored = stored(docs.mapInArrow(measure, schema), "text-logs")
+    each = -(F.col("log") + F.coalesce("rest_log", F.lit(0.0))) / F.greatest("n_words", F.lit(1))
+    measured = scored.drop("rest").join(rest_logs(scored, grams, model), "row", "left")
+    measured = stored(measured.select("doc_id", "lang", *COUNTS, each.alias("log_perplexity"), failed.alias("base_failed")), "text-quality")
     passed = measured.where("not base_failed").select(F.col("lang").alias("_lang"), "log_perplexity")
     middle = stored(passed.groupBy("_lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle")), "perplexity-middle")
     off = passed.withColumnRenamed("_lang", "_own").join(middle, F.col("_own").eqNullSafe(F.col("_lang")))

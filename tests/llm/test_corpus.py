@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.llm import lm_scores, mixing, packing, ppm, repeats, sharding, simhash, sketches, toxicity, url_rules
+from panelforge.llm import lm_scores, mixing, packing, ppm, quality, repeats, sharding, simhash, sketches, toxicity, url_rules
 from panelforge.llm.byte_grams import block_sums, gram_codes, plain_bytes, summed
 from panelforge.llm.kneser_ney import KneserNey
 from panelforge.llm.lm_scores import score_texts
@@ -219,6 +219,16 @@ def test_quality_bands(docs, rows, none):
     assert judge_quality(none).count() == 0
 
 
+def test_perplexity_does_not_depend_on_what_tasks_know(docs, rows, monkeypatch):
+    codes = np.concatenate([c for r in rows for c in gram_codes(plain_bytes(r[1]), 3)])
+    own = KneserNey(3, *summed(codes, np.ones(len(codes), np.int64)))
+    each = lambda t: -sum(own.log10(c).sum() for c in gram_codes(plain_bytes(t), 3)) / max(1, len(split(t)))
+    whole = sorted(each(r[1]) for r in rows)
+    for most in (quality.MOST_GRAMS, 300):
+        monkeypatch.setattr(quality, "MOST_GRAMS", most)
+        assert sorted(math.log10(r.perplexity) for r in judge_quality(docs).collect()) == pytest.approx(whole, rel=1e-5)
+
+
 def test_toxic_words_are_learned_and_found(spark, docs, none):
     # Made-up texts: "zorgat" stands for an insult, also spelled with digits; "zorgat lamp" is harmless.
     r = random.Random(5)
