@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelforge.llm import queries
 from panelforge.llm.mixing import mix_documents
-from panelforge.llm.packing import pack_documents
+from panelforge.llm.packing import group_steps, pack_documents
 from panelforge.llm.repeats import cut_repeats
 from panelforge.llm.simhash import keep_one
 from panelforge.llm.stored import stored
@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences, a row for each piece of a document."""
-    return pack_documents(docs, queries.vocabulary_ranks())
+    """Token sequences grouped into even steps, a row for each piece of a document."""
+    return group_steps(stored(pack_documents(docs, queries.vocabulary_ranks()), "packed-pieces"))
 
 
 STAGES = [

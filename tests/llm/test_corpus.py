@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelforge.llm import lm_scores, mixing, packing, ppm, quality, repeats, sharding, simhash, sketches, toxicity, url_rules
 from panelforge.llm.byte_grams import block_sums, gram_codes, plain_bytes, summed
 from panelforge.llm.kneser_ney import KneserNey
@@ -103,6 +104,16 @@ def test_packed_tokens_come_back_whole(docs, rows, none):
     assert packing.pack_documents(none, f"{path}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_pipeline_groups_sequences_into_steps(spark, docs):
+    if not __import__("os").environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    steps = {r.sequence_id: (r.context, r.step) for r in pieces}
+    sizes = Counter(steps.values())
+    assert all(n == (1 << 16) // context or (context, step + 1) not in sizes for (context, step), n in sizes.items())
+    assert sum(r.length for r in pieces) == sum(r.doc_tokens for r in pieces if r.start == 0)
+
+
 def test_mix_meets_targets_and_repeats(docs, none):
     size = F.coalesce(F.length("text"), F.lit(0))
     found = mixing.mix_copies(docs, size, [5, 2, 1], 1.5, 2).collect()
