@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from panelforge.llm.divergence import audit_sources
 from panelforge.llm.lm_scores import score_texts
+from panelforge.llm.merkle import folded_root, prove, row_digest, siblings
 from panelforge.llm.mixing import mix_copies
 from panelforge.llm.packing import group_steps, pack_documents
 from panelforge.llm.quality import COUNTS, judge_quality
@@ -17,6 +19,8 @@ from panelforge.llm.sketches import edited_text, resemblance, sketch, sketch_tex
 from panelforge.llm.stored import stored
 from panelforge.llm.toxicity import learn_lexicon, score_toxicity
 from panelforge.llm.url_rules import apply_url_rules
+from panelforge.llm.warc import read_archives, write_archives
+from panelforge.session import fresh_folder
 from panelforge.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -119,3 +123,44 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur again."""
     cut = cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), window=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each language's sources lie apart, and which words mark each source."""
+    return audit_sources(read_table(spark, folder, "documents"), least_docs=30, most_terms=50)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as compressed WARC records and tell what the archives hold."""
+    pages = read_table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    archives = fresh_folder(spark, "web-archives")
+    write_archives(pages, archives, written="2024-01-01T00:00:00Z", least_bytes=100)
+    held = read_archives(spark, archives, payloads=False)
+    return held.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the root of all, after half of them lost their line breaks.
+
+    The proofs are made from the whole documents. Where the id's checksum is even, the text
+    that is checked against them has no line breaks, so only texts without any still pass.
+    """
+    docs = read_table(spark, folder, "documents")
+    rest = "doc_id", "source", "lang", "n_chars"
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        row_digest(*rest, "text").alias("leaf"),
+        F.when(_part(2) == 0, row_digest(*rest, F.replace("text", F.lit("\n"), F.lit("")))).alias("changed"),
+    )
+    proved = prove(leaves, "source", ["doc_id"], arity=3)
+    proved = proved.withColumn("folded_root", folded_root(F.coalesce("changed", "leaf"), "witness"))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings("witness"), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
