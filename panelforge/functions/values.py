@@ -1,30 +1,11 @@
-"""Observation values: text to double, NaN to null."""
+"""Observation values: NaN to null."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def nan_to_null(value: Column | str) -> Column:
     """NaN is a missing value here, as null is."""
-    v = _col(value)
+    v = F.col(value) if isinstance(value, str) else value
     return F.when(~F.isnan(v), v)
-
-
-def _number(text: Column) -> Column:
-    # The JSON reader hands non-numeric number tokens such as NaN back in quotes.
-    return F.replace(text, F.lit('"'), F.lit("")).try_cast("double")
-
-
-def is_number_text(text: Column | str) -> Column:
-    """True when the text reads as a number (NaN included)."""
-    return _number(_col(text)).isNotNull()
-
-
-def parse_value(text: Column | str) -> Column:
-    """The double value of a landed number; JSON null and NaN give null."""
-    return nan_to_null(_number(_col(text)))

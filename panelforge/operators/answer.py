@@ -49,15 +49,15 @@ def received_series(records: DataFrame, pages: DataFrame, specs: DataFrame) -> D
 def answer_requests(received: DataFrame, specs: DataFrame) -> DataFrame:
     """Rows ``request_id, expression, real_date, value`` after every request's options.
 
-    Order per series: date range, calendar, fill, then frequency with conversion. The
+    A date that a record repeats keeps its greatest value. Order per series: date range, calendar, fill, then frequency with conversion. The
     calendar step groups each series once; fill and resampling reuse that grouping.
     """
-    points = received.select(*KEYS, F.posexplode("points").alias("_pos", "_p")).select(
-        *KEYS, "_pos", "_p.real_date", "_p.value"
+    points = received.select(*KEYS, F.explode("points").alias("_p")).select(
+        *KEYS, "_p.real_date", "_p.value"
     )
     ranged = points.join(specs, list(KEYS)).where(
         F.col("real_date").between(F.col("start_date"), F.col("end_date"))
     )
-    aligned = cal.align_calendar(ranged, F.col("calendar"), keys=KEYS, carry=OPTIONS, order="_pos")
+    aligned = cal.align_calendar(ranged, F.col("calendar"), keys=KEYS, carry=OPTIONS)
     filled = cal.fill_missing(aligned, F.col("nan_treatment"), keys=KEYS)
     return cal.resample(filled, F.col("frequency"), F.col("conversion"), keys=KEYS)

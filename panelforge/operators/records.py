@@ -169,25 +169,17 @@ def revision_report(new_long: DataFrame, landed: DataFrame, old_long: DataFrame,
 
 
 def unique_points(df: DataFrame, column: str = "points") -> DataFrame:
-    """Replace a record's points by one entry per date: the last one in landed order.
+    """Replace a record's points by one entry per date, the one with the greatest value.
 
-    Works inside the array: sort by date then position, pair every entry with the
-    next one (``arrays_zip`` with the array shifted by one) and keep the entries
-    whose next entry has another date. Entries with an unreadable date are dropped.
-    No shuffle is needed and each record is sorted once.
+    Null counts as the lowest value, and entries with an unreadable date are dropped. Works
+    inside the array: sort by date and value, pair every entry with the next one and keep the
+    entries whose next entry has another date. No shuffle is needed.
     """
-    indexed = F.transform(
-        column,
-        lambda p, i: F.struct(p["real_date"].alias("real_date"), i.alias("pos"), p["value"].alias("value")),
-    )
-    ordered = df.withColumn("_ordered", F.sort_array(F.filter(indexed, lambda p: p["real_date"].isNotNull())))
+    ordered = df.withColumn("_ordered", F.sort_array(F.filter(column, lambda p: p["real_date"].isNotNull())))
     o = F.col("_ordered")
     pairs = F.arrays_zip(o.alias("cur"), F.slice(o, 2, F.greatest(F.size(o), F.lit(1))).alias("nxt"))
     last = F.filter(pairs, lambda x: x["nxt"].isNull() | (x["nxt"]["real_date"] != x["cur"]["real_date"]))
-    points = F.transform(
-        last, lambda x: F.struct(x["cur"]["real_date"].alias("real_date"), x["cur"]["value"].alias("value"))
-    )
-    return ordered.withColumn(column, points).drop("_ordered")
+    return ordered.withColumn(column, F.transform(last, lambda x: x["cur"])).drop("_ordered")
 
 
 def incoming_series(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,95 +18,126 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from panelforge.functions.dates import parse_date
-from panelforge.functions.values import is_number_text, parse_value
 
 GOOD, NO_CONTENT, INVALID = "good", "no_content", "invalid"
 
-# Pairs are read as text so that a date string and a number fit one array type.
-PAIRS = T.ArrayType(T.ArrayType(T.StringType()))
-ATTRIBUTE = T.StructType(
-    [
-        T.StructField("expression", T.StringType()),
-        T.StructField("message", T.StringType()),
-        T.StructField("time-series", PAIRS),
-    ]
-)
+# Only the outline of a page is read with types. The rest stays JSON text, so that a field of
+# an unexpected type, or a malformed later attribute, does not spoil the page.
 INSTRUMENT = T.StructType(
     [
-        T.StructField("item", T.LongType()),
+        T.StructField("item", T.StringType()),
         T.StructField("instrument-name", T.StringType()),
-        T.StructField("attributes", T.ArrayType(ATTRIBUTE)),
+        T.StructField("attributes", T.ArrayType(T.StringType())),
     ]
 )
-PAGE_SCHEMA = T.StructType(
+PAGE = T.StructType([T.StructField("instruments", T.ArrayType(INSTRUMENT)), T.StructField("links", T.StringType())])
+CORRUPT = T.StructField("_corrupt_record", T.StringType())
+OUTLINE = T.StructType([T.StructField("pages", T.ArrayType(PAGE)), CORRUPT])
+ATTRIBUTE = T.StructType(
     [
-        T.StructField("instruments", T.ArrayType(INSTRUMENT)),
-        T.StructField("links", T.ArrayType(T.StructType([T.StructField("next", T.StringType())]))),
-        T.StructField("info", T.StructType([T.StructField("code", T.StringType())])),
-        T.StructField("_corrupt_record", T.StringType()),
+        T.StructField("expression", T.StringType()),
+        T.StructField("message", T.StringType()),
+        T.StructField("time-series", T.ArrayType(T.StringType())),
+        CORRUPT,
     ]
 )
+INFO = T.StructType([T.StructField("pages", T.ArrayType(T.StructType([T.StructField("info", T.StringType())]))), CORRUPT])
 PAGE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "allowNonNumericNumbers": "true",
 }
+# A pair of date text and number or null, as the JSON reader writes it.
+PAIR = r'^\["(?:[^"\\]++|\\.)*+",(?:null|-?[0-9][0-9.eE+-]*)\]$'
 
 POINT = T.StructType([T.StructField("real_date", T.DateType()), T.StructField("value", T.DoubleType())])
 
 LANDING_KEY = ["request_id", "page_ref", "group_id", "landed_at", "page_hash"]
 
 
-def _first_series(instrument: Column) -> Column:
-    return F.get(instrument["attributes"], 0)["time-series"]
+def _whole(body: Column, schema: T.StructType) -> Column:
+    """The body read as the only element of a list, so that nothing may follow the object."""
+    return F.from_json(F.concat(F.lit('{"pages":['), body, F.lit("]}")), schema, PAGE_OPTIONS)
 
 
-def _pair_ok(pair: Column) -> Column:
-    value = F.get(pair, 1)
-    return (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & (value.isNull() | is_number_text(value))
+def _is_one_object(read: Column) -> Column:
+    return read["_corrupt_record"].isNull() & (F.size(read["pages"]) == 1)
 
 
 def parse_pages(landing: DataFrame) -> DataFrame:
     """One row per landing row with its status, instruments (good pages) and next link.
 
     Columns: request_id, page_ref, group_id, landed_at, page_hash, status, next_ref,
-    has_links, instruments. ``page_hash`` is a hash of the body, so that exact repeats
-    can be found later from small columns instead of shuffling the bodies.
+    instruments. An instrument has its item, name, number of attributes and ``first``, the
+    first attribute, whose series is a list of pairs in JSON. ``page_hash`` is a hash of the
+    body, so that exact repeats can be found later from small columns instead of shuffling
+    the bodies.
     """
-    page = F.from_json(F.col("body"), PAGE_SCHEMA, PAGE_OPTIONS)
-    parsed = landing.select(
+    # As a value, the token NaN is a null; written as null it can't be taken for a text.
+    plain = F.when(F.contains("body", F.lit("NaN")), F.regexp_replace("body", r'(?<!\\)"\s*,\s*NaN\s*\]', '",null]')).otherwise(F.col("body"))
+    starts = F.col("body").rlike(r"^\s*\{")
+    outline = landing.select(
         "request_id",
         "page_ref",
         "group_id",
         "landed_at",
         F.xxhash64("body", F.length("body")).alias("page_hash"),
-        page.alias("page"),
-        F.col("body").rlike(r"^\s*\{[\s\S]*\}\s*$").alias("_one_object"),
+        F.when(starts, _whole(plain, OUTLINE)).alias("read"),
+        F.when(starts, F.col("body")).alias("body"),
     )
-    complete = F.col("page").isNotNull() & F.col("page._corrupt_record").isNull() & F.col("_one_object")
-    instruments = F.col("page.instruments")
-    series_ok = F.forall(
-        instruments, lambda i: _first_series(i).isNull() | F.forall(_first_series(i), _pair_ok)
-    )
-    good = complete & instruments.isNotNull() & series_ok
-    status = (
-        F.when(good, F.lit(GOOD))
-        .when(complete & (F.col("page.info.code") == F.lit("204")), F.lit(NO_CONTENT))
-        .otherwise(F.lit(INVALID))
+    page = F.get(F.col("read.pages"), 0)
+
+    def instrument(i: Column) -> Column:
+        return F.struct(
+            i["item"].try_cast("bigint").alias("item"),
+            i["instrument-name"].alias("instrument-name"),
+            F.greatest(F.coalesce(F.size(i["attributes"]), F.lit(0)), F.lit(0)).alias("n_attributes"),
+            F.from_json(F.get(i["attributes"], 0), ATTRIBUTE, PAGE_OPTIONS).alias("first"),
+        )
+
+    parsed = outline.select(
+        "request_id",
+        "page_ref",
+        "group_id",
+        "landed_at",
+        "page_hash",
+        "body",
+        _is_one_object(F.col("read")).alias("complete"),
+        F.transform(page["instruments"], instrument).alias("instruments"),
+        page["links"].alias("links"),
     )
-    links = F.col("page.links")
-    return parsed.select(
+
+    def series_ok(i: Column) -> Column:
+        pairs = F.forall(i["first"]["time-series"], lambda p: F.coalesce(p.rlike(PAIR), F.lit(False)))
+        return F.coalesce(i["first"]["_corrupt_record"].isNull() & F.coalesce(pairs, F.lit(True)), F.lit(True))
+
+    good = F.coalesce(F.col("complete") & F.forall("instruments", series_ok), F.lit(False))
+    info = _whole(F.col("body"), INFO)
+    no_content = _is_one_object(info) & (F.get_json_object(F.get(info["pages"], 0)["info"], "$.code") == "204")
+    labelled = parsed.withColumn("status", F.when(good, GOOD).when(no_content, NO_CONTENT).otherwise(INVALID))
+    is_good = F.col("status") == GOOD
+    return labelled.select(
         "request_id",
         "page_ref",
         "group_id",
         "landed_at",
         "page_hash",
-        status.alias("status"),
-        F.when(good, F.get(links, 1)["next"]).alias("next_ref"),
-        F.when(good, instruments).alias("instruments"),
+        "status",
+        F.when(is_good, F.get_json_object("links", "$[1].next")).alias("next_ref"),
+        F.when(is_good, F.col("instruments")).alias("instruments"),
     )
 
 
+def pair_date(pair: Column) -> Column:
+    """The date text of a landed pair, which is JSON such as ``["20240102",1.5]``."""
+    return F.split_part(pair, F.lit('"'), F.lit(2))
+
+
+def pair_value(pair: Column) -> Column:
+    """The number of a landed pair; null for null."""
+    return F.btrim(F.substring_index(pair, '"', -1), F.lit(",]")).try_cast("double")
+
+
 def good_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == GOOD)
 
@@ -130,7 +161,7 @@ def read_responses(pages: DataFrame) -> DataFrame:
             "pos",
             F.col("inst.item").alias("item"),
             F.col("inst.`instrument-name`").alias("instrument_name"),
-            F.coalesce(F.size("inst.attributes"), F.lit(-1)).alias("_n"),
+            F.col("inst.n_attributes").alias("n_attributes"),
         )
         .dropDuplicates([*LANDING_KEY, "pos"])
         .select(
@@ -140,7 +171,7 @@ def read_responses(pages: DataFrame) -> DataFrame:
             "landed_at",
             "item",
             "instrument_name",
-            F.greatest(F.col("_n"), F.lit(0)).cast("int").alias("n_attributes"),
+            "n_attributes",
         )
     )
 
@@ -158,13 +189,11 @@ def series_records(pages: DataFrame, keep_raw_dates: bool = False) -> DataFrame:
         good_pages(pages)
         .where(F.col("group_id").isNull())
         .select("request_id", "page_ref", "landed_at", "page_hash", F.posexplode("instruments").alias("pos", "inst"))
-        .where(F.size("inst.attributes") > 0)
+        .where("inst.n_attributes > 0")
     )
-    attr = F.get(F.col("inst.attributes"), 0)
+    attr = F.col("inst.first")
     raw = attr["time-series"]
-    points = F.transform(
-        raw, lambda p: F.struct(parse_date(F.get(p, 0)).alias("real_date"), parse_value(F.get(p, 1)).alias("value"))
-    )
+    points = F.transform(raw, lambda p: F.struct(parse_date(pair_date(p)).alias("real_date"), pair_value(p).alias("value")))
     cols = [
         "request_id",
         "page_ref",
@@ -178,7 +207,7 @@ def series_records(pages: DataFrame, keep_raw_dates: bool = False) -> DataFrame:
         points.alias("points"),
     ]
     if keep_raw_dates:
-        cols.append(F.transform(raw, lambda p: F.get(p, 0)).alias("date_texts"))
+        cols.append(F.transform(raw, pair_date).alias("date_texts"))
     out = exploded.select(*cols)
     return out.select(
         "*",

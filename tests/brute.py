@@ -272,10 +272,15 @@ def _bucket(d, freq):
     return d.replace(month=1, day=1)
 
 
+def rising(points):
+    """Points by value, null first, so that a date's greatest value comes last."""
+    return sorted(points, key=lambda p: (p[1] is not None, p[1] or 0.0))
+
+
 def answer(points, start, end, calendar, fill, freq, conv):
     """One series through range, calendar, fill and frequency conversion."""
     values = {}
-    for d, v in points:
+    for d, v in rising(points):
         if d is not None and start <= d <= end and (calendar == "all_days" or d.weekday() < 5):
             values[d] = v
     if not values:
@@ -362,12 +367,12 @@ def key_parts(expression):
 
 
 def incoming_latest(folder):
-    """Per expression the latest record with data, points deduplicated by date (last wins)."""
+    """Per expression the latest record with data, one point a date (the greatest)."""
     recs = [r for r in records(load(folder, "landing")) if r["points"] is not None]
     out = {}
     for e, r in latest(recs, lambda r: r["expression"]).items():
         pts = {}
-        for d, v in r["points"]:
+        for d, v in rising(r["points"]):
             if d is not None:
                 pts[d] = v
         out[e] = pts

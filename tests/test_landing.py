@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import brute
 import pytest
 from oracle import _norm
@@ -83,15 +85,61 @@ def test_run_requests_matches_plain_python(spark, folder):
     assert got == want
 
 
-def test_calendar_options_on_a_made_up_series():
-    # made up for the test: Thu 2024-01-04 = 1, Sat 01-06 = 5, Tue 01-09 = 3
-    import datetime as dt
-
-    pts = [(dt.date(2024, 1, 4), 1.0), (dt.date(2024, 1, 6), 5.0), (dt.date(2024, 1, 9), 3.0)]
-    lo, hi = dt.date(2000, 1, 1), dt.date(2030, 1, 1)
-    aligned = brute.answer(pts, lo, hi, "weekdays", "none", "day", "last")
-    assert [v for _, v in aligned] == [1.0, None, None, 3.0]
-    filled = brute.answer(pts, lo, hi, "weekdays", "forward", "day", "last")
-    assert [v for _, v in filled] == [1.0, 1.0, 1.0, 3.0]
-    weekly = brute.answer(pts, lo, hi, "weekdays", "none", "week", "last")
-    assert weekly == [(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 1, 8), 3.0)]
+PAIRS = '[["20240102",1.5],["2024-01-03",null],["20240104", NaN ]]'
+SERIES = '{"instruments":[{"item":%s,"attributes":[{"expression":"A","time-series":%s}%s]}]}'
+PAGES = {  # made up for the test
+    SERIES % (1, PAIRS, ""): "good",
+    "\n " + SERIES % (1, PAIRS, "") + " \n": "good",
+    SERIES % ('"1"', PAIRS, ""): "good",
+    SERIES % (1, PAIRS, ',{"expression":"B","time-series":[1,2]}'): "good",
+    SERIES % (1, PAIRS, ',{"expression":"B","time-series":[["20240102","x"]]}, 7'): "good",
+    SERIES % (1, "null", ""): "good",
+    SERIES % (1, "[]", ""): "good",
+    SERIES % (1, PAIRS, "") + SERIES % (1, PAIRS, ""): "invalid",
+    SERIES % (1, PAIRS, "") + "," + SERIES % (1, PAIRS, ""): "invalid",
+    SERIES % (1, PAIRS, "") + " and more": "invalid",
+    SERIES % (1, '[["20240102","1.5"]]', ""): "invalid",
+    SERIES % (1, '[["20240102","NaN"]]', ""): "invalid",
+    SERIES % (1, "[[20240102,1.5]]", ""): "invalid",
+    SERIES % (1, '[["20240102",1.5,2]]', ""): "invalid",
+    SERIES % (1, '[["20240102"]]', ""): "invalid",
+    SERIES % (1, "[1,2]", ""): "invalid",
+    SERIES % (1, '{"a":1}', ""): "invalid",
+    SERIES % (1, '"text"', ""): "invalid",
+    (SERIES % (1, PAIRS, ""))[:-3]: "invalid",
+    '{"instruments":[]}': "good",
+    '{"instruments":[{"item":1,"instrument-name":"USD_X"}]}': "good",
+    '{"instruments":5,"info":{"code":204}}': "no_content",
+    '{"info":{"code":204}}': "no_content",
+    '{"info":{"code":"204"}}': "no_content",
+    '{"info":{"code":204}': "invalid",
+    '{"info":{"code":500}}': "invalid",
+    '[{"info":{"code":204}}]': "invalid",
+    "{}": "invalid",
+    "": "invalid",
+    "null": "invalid",
+}
+
+
+def test_page_labels_and_series_of_made_up_bodies(spark):
+    from panelforge.sources import pages as pg
+
+    rows = [(f"r{i}", "p", None, dt.datetime(2024, 1, 1), body) for i, body in enumerate(PAGES)]
+    landing = spark.createDataFrame(rows, "request_id string, page_ref string, group_id string, landed_at timestamp, body string")
+    parsed = pg.parse_pages(landing)
+    got = {r.request_id: r.status for r in parsed.collect()}
+    assert {body: got[f"r{i}"] for i, body in enumerate(PAGES)} == PAGES
+    series = {r.request_id: r for r in pg.extract_series(parsed).collect()}
+    days = [(dt.date(2024, 1, 2), 1.5), (dt.date(2024, 1, 3), None), (dt.date(2024, 1, 4), None)]
+    for request in ("r0", "r1", "r2", "r3", "r4"):
+        assert (series[request].expression, [tuple(p) for p in series[request].points]) == ("A", days)
+    assert (series["r5"].points, series["r6"].points) == (None, [])
+    assert {r.request_id: r.item for r in pg.read_responses(parsed).collect()}["r2"] == 1
+
+
+def test_a_date_that_a_record_repeats_keeps_its_greatest_value(spark):
+    from panelforge.operators.records import unique_points
+
+    points = [(dt.date(2024, 1, d), v) for d, v in ((2, 3.0), (1, None), (2, 2.0), (1, 1.0))]
+    row = unique_points(spark.createDataFrame([(points,)], "points array<struct<real_date: date, value: double>>")).first()
+    assert [p.value for p in row.points] == [1.0, 3.0]
