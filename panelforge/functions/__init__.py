@@ -13,7 +13,8 @@ from panelforge.functions.keys import (
     wide_file_path,
     flat_file_path,
     file_name_of,
-    decode_file_name,
+    page_file_keys,
+    page_file_path,
     normalize_slashes,
 )
 from panelforge.functions.values import nan_to_null
@@ -29,7 +30,8 @@ __all__ = [
     "wide_file_path",
     "flat_file_path",
     "file_name_of",
-    "decode_file_name",
+    "page_file_keys",
+    "page_file_path",
     "normalize_slashes",
     "nan_to_null",
 ]

@@ -59,6 +59,27 @@ def key_from_file_name(file_name: Column | str) -> Column:
     return F.regexp_replace(_col(file_name), r"\.csv$", "")
 
 
-def decode_file_name(encoded: Column | str) -> Column:
-    """Decode a percent-encoded file name, keeping a literal plus sign as a plus."""
-    return F.url_decode(F.replace(_col(encoded), F.lit("+"), F.lit("%2B")))
+def page_file_path(request_id: Column | str, page_ref: Column | str, group_id: Column | str, landed_at: Column | str, body: Column | str) -> Column:
+    """Where a response page is saved: its keys are folders, escaped as in links.
+
+    ``request=R/landed=<microseconds>/page=P/<checksum>.json``, with ``group=G`` before the
+    file name of a catalogue page. The checksum tells apart pages that share all keys.
+    """
+    keys = [("request", _col(request_id)), ("landed", F.unix_micros(_col(landed_at)).cast("string")), ("page", _col(page_ref)), ("group", _col(group_id))]
+    folders = [F.concat(F.lit(f"{name}="), F.url_encode(value)) for name, value in keys]
+    return F.concat_ws("/", *folders, F.concat(F.lower(F.hex(F.xxhash64(_col(body)))), F.lit(".json")))
+
+
+def page_file_keys(path: Column | str) -> dict[str, Column]:
+    """``request_id, page_ref, group_id, landed_at`` from a path of :func:`page_file_path`."""
+
+    def key(name: str) -> Column:
+        pattern = f"(?:^|/){name}=([^/]*)/"
+        return F.when(_col(path).rlike(pattern), F.url_decode(F.regexp_extract(_col(path), pattern, 1)))
+
+    return {
+        "request_id": key("request"),
+        "page_ref": key("page"),
+        "group_id": key("group"),
+        "landed_at": F.timestamp_micros(key("landed").cast("bigint")),
+    }

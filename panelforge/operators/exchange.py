@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from panelforge.functions.dates import format_date
-from panelforge.functions.keys import file_name_of, format_expression, key_from_file_name
+from panelforge.functions.keys import expression_parts, file_name_of, format_expression, key_from_file_name
 from panelforge.functions.values import nan_to_null
 
 SUMMARY_PREFIX = "summary_"
@@ -69,6 +69,33 @@ def read_wide_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_saved_files(files: DataFrame) -> DataFrame:
+    """Long rows ``file, expression, real_date, value`` of whole CSV files ``(path, content)``.
+
+    A file named after a series key holds that series. Any other is a ticker's wide file, and
+    each name in its own header is a metric. Summaries are skipped, empty cells are null, and
+    files without data lines give no rows. A file is taken apart in its own row, so nothing is
+    joined or shuffled.
+    """
+    name = file_name_of("path")
+    key = key_from_file_name(name)
+    _, series, _ = expression_parts(key)
+    lines = F.filter(F.transform(F.split("content", "\n"), lambda x: F.regexp_replace(x, r"\r$", "")), lambda x: x != "")
+    parted = files.where(~name.startswith(SUMMARY_PREFIX)).select("path", key.alias("key"), series.isNotNull().alias("flat"), lines.alias("lines"))
+    metrics = F.slice(F.split(F.get("lines", 0), ",", -1), 2, F.greatest(F.size(F.split(F.get("lines", 0), ",", -1)) - 1, F.lit(0)))
+    wide = F.transform(metrics, lambda m: format_expression(F.col("key"), m))
+    data = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
+    rows = parted.select("path", F.when(F.col("flat"), F.array("key")).otherwise(wide).alias("series"), F.explode(data).alias("line"))
+    cells = rows.select("path", F.split("line", ",", -1).alias("cells"), F.posexplode("series").alias("at", "expression"))
+    cell = F.get("cells", F.col("at") + 1)
+    return cells.select(
+        F.col("path").alias("file"),
+        "expression",
+        F.try_to_date(F.get("cells", F.lit(0)), "yyyy-MM-dd").alias("real_date"),
+        nan_to_null(F.when(cell != "", cell).try_cast("double")).alias("value"),
+    )
+
+
 def summarize_files(lines: DataFrame, group: str = "MACRO") -> DataFrame:
     """Per ticker file: path, date span (all-null lines count), metrics, column count, keys."""
     files = ticker_files(lines)
