@@ -171,9 +171,11 @@ def mix_copies(docs: DataFrame, size, weights: list[float], share: float, most:
 
 def mix_documents(docs: DataFrame, size, weights: list[float], share: float, most: float) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it (maybe never)."""
-    copies = mix_copies(docs, size, weights, share, most).where("copies > 0")
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "copies").distinct()
-    own = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = own["doc_id"].eqNullSafe(copies["_id"]) & (own["_text_key"] == copies["_key"])
-    taken = own.join(copies.withColumnRenamed("copies", "_copies"), same)
-    return taken.withColumn("_again", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    keys = [F.xxhash64("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    copies = mix_copies(docs, size, weights, share, most).groupBy(*keys).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
+    own = docs.withColumns({"_id": F.xxhash64("doc_id"), "_key": F.xxhash64("text")}).join(copies.where("_copies > 0"), ["_id", "_key"])
+    # Repeated rows share their copies out between them.
+    turn = F.row_number().over(Window.partitionBy("_id", "_key").orderBy("_copies"))
+    times = F.expr("_copies div _rows") + (F.col("_turn") <= F.col("_copies") % F.col("_rows")).cast("int")
+    taken = own.withColumn("_turn", turn).withColumn("_times", times).where("_times > 0")
+    return taken.withColumn("_again", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select(docs.columns)

@@ -12,6 +12,7 @@ Sequences of one length are then gathered into steps of equal token counts.
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,13 +29,32 @@ BLOCK = 1 << 20  # tokens that a task holds while it packs them
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, context int, ids binary"
 
 
-def load_encoder(ranks_path: str):
-    """The encoder of a byte-level BPE vocabulary from its file of ranks."""
+# Runs of white space too long for the pattern, but for the last character, which may join a word.
+BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+def load_encoder(ranks_path: str, specials: dict[str, int] | None = None):
+    """The encoder of a byte-level BPE vocabulary from its file of ranks.
+
+    Texts in ``specials`` get the id given there wherever they occur.
+    """
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=specials or {})
+
+
+def token_ids(encoder, text: str) -> list[int]:
+    """The ids of a text. Very long white space is encoded by itself, with the same ids."""
+    ids, at = [], 0
+    if len(text) >= 100_000:
+        for run in BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += encoder.encode(text[at : run.start()], allowed_special="all")
+            ids += encoder._encode_single_piece(text[run.start() : end])
+            at = end
+    return ids + encoder.encode(text[at:], allowed_special="all")
 
 
 class Packer:
@@ -78,9 +98,9 @@ class Packer:
             yield context, pieces
 
 
-def _pack(ranks_path: str, end_id: int, lengths: tuple[int, ...]):
+def _pack(ranks_path: str, end_id: int, lengths: tuple[int, ...], specials: dict[str, int] | None):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, longest = load_encoder(ranks_path), Packer(lengths), max(lengths)
+        encoder, packer, longest = load_encoder(ranks_path, specials), Packer(lengths), max(lengths)
         tokens: dict[int, tuple] = {}
         number, made, held = 0, TaskContext.get().partitionId() << 40, 0
         out: list[tuple] = []
@@ -104,7 +124,7 @@ def _pack(ranks_path: str, end_id: int, lengths: tuple[int, ...]):
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*token_ids(encoder, text.as_py() or ""), end_id], dtype="<u4")
                 tokens[number] = doc_id, ids
                 full = len(ids) // longest * longest
                 for start in range(0, full, longest):
@@ -121,7 +141,9 @@ def _pack(ranks_path: str, end_id: int, lengths: tuple[int, ...]):
     return pack
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, ranks_path: str, end_id: int = 1, lengths: tuple[int, ...] = LENGTHS, specials: dict[str, int] | None = None
+) -> DataFrame:
     """Tokenise ``docs(doc_id, text)`` and pack all tokens; a row for each piece.
 
     A piece holds ``length`` tokens of its document from ``start`` on, found in sequence
@@ -129,11 +151,12 @@ def pack_documents(docs: DataFrame, ranks_path: str, end_id: int = 1, lengths: t
     ``doc_tokens`` counts the document's tokens with the closing ``end_id``, and ``ids``
     are the tokens as little-endian unsigned 32-bit numbers. A null text is an empty one,
     and an empty document is its ``end_id``. Repeated rows are packed as often as they come.
-    ``ranks_path`` is the vocabulary's file of ranks, there on every executor.
+    ``ranks_path`` is the vocabulary's file of ranks, there on every executor. ``specials``
+    gives the ids of special tokens; without it, their names in a text are ordinary text.
 
     Tasks pack what they read, so tokens are not shuffled, and hold about ``BLOCK`` of them.
     """
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack(ranks_path, end_id, lengths), PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack(ranks_path, end_id, lengths, specials), PIECES)
 
 
 def group_steps(pieces: DataFrame, tokens: int = 1 << 16) -> DataFrame:

@@ -26,6 +26,7 @@ from panelforge.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 SHARDS = 24
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # of the 50k byte-level vocabulary
 SOURCE_WEIGHTS = [5, 2, 1]
 MIX_SHARE, MOST_COPIES = 1.5, 2
 
@@ -57,7 +58,7 @@ def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 256 to 2048 tokens, grouped into steps."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), vocabulary_ranks())
+    pieces = pack_documents(read_table(spark, folder, "documents"), vocabulary_ranks(), specials=SPECIAL_TOKENS)
     told = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return group_steps(stored(told, "packed-pieces")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step"
@@ -111,7 +112,8 @@ def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; labels of a fifth of the ids are held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     lexicon = learn_lexicon(docs, read_table(spark, folder, "labels").where(_part(5) != 0))
-    return score_toxicity(docs, lexicon).select("doc_id", (_part(5) == 0).alias("held_out"), "score", "predicted")
+    held_out = F.coalesce(_part(5) == 0, F.lit(False))
+    return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +124,8 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur again."""
     cut = cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), window=35)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "longest_repeat")
 
 
 def compare_sources(spark: SparkSession, folder: str) -> DataFrame:

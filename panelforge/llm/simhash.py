@@ -43,15 +43,15 @@ def simhash(text: str | None, words: int) -> int:
 
 
 def add_simhash(docs: DataFrame, words: int, text: str = "text") -> DataFrame:
-    """``docs(doc_id, text)`` as ``doc_id`` and ``fingerprint``, a signed 64-bit number."""
+    """``docs(doc_id, text)`` as ``doc_id``, ``fingerprint``, a signed 64-bit number, and ``text_key``, a hash."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(t.as_py(), words) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints), batch["text_key"]], ["doc_id", "fingerprint", "text_key"])
 
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return own.mapInArrow(work, "doc_id long, fingerprint long")
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
+    return own.mapInArrow(work, "doc_id long, fingerprint long, text_key long")
 
 
 def _cell(counts: list[Column]) -> Column:
@@ -111,12 +111,13 @@ def _spanning(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
 
 
 def near_copies(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs(doc_id, text)``.
+    """``doc_id``, ``fingerprint``, ``component_id`` and more of every row of ``docs(doc_id, text)``.
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits. The
     component is named by the smallest ``doc_id`` that links lead to. Texts without words
     are linked with each other like any equal texts. A null ``doc_id`` never names a
-    component unless it has no other.
+    component unless it has no other. ``root`` also tells components apart that share an id,
+    and ``text_key`` is a hash of the text.
     """
     own = stored(add_simhash(docs, words), "simhash")
     prints = stored(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
@@ -124,15 +125,18 @@ def near_copies(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     known = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     known = stored(known, "rooted")
     names = stored(known.groupBy("root").agg(F.min("first").alias("component_id")), "component-names")
-    named = stored(known.join(names, "root").select("fingerprint", "component_id"), "named-fingerprints")
-    return own.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    named = stored(known.join(names, "root").select("fingerprint", "component_id", "root"), "named-fingerprints")
+    return own.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id", "root", "text_key")
 
 
 def keep_one(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with only the document of smallest ``doc_id`` of each group of near-copies.
+    """``docs`` with only one row of each group of near-copies, that of the smallest ``doc_id``.
 
-    Rows that repeat this ``doc_id`` stay one row; rows without a ``doc_id`` stay.
+    Rows without a ``doc_id`` are kept only where their group has no other. Different texts that
+    share an id are judged apart, and of equal rows one stays.
     """
-    first = near_copies(docs, words, radius).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = near_copies(docs, words, radius).groupBy("root").agg(F.min(order).alias("first"))
+    first = first.select(F.xxhash64("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
+    own = docs.withColumns({"_id": F.xxhash64("doc_id"), "_key": F.xxhash64("text")})
+    return own.join(first, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).select(docs.columns)

@@ -9,12 +9,12 @@ which such a word is harmless are exceptions: the longer match cancels the short
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
 from panelforge.llm.stored import stored
@@ -23,21 +23,24 @@ from panelforge.llm.stored import stored
 LOOKS = "аеорсухіјѕԁһԛԝοανικρτ0134578@$"
 LATIN = "aeopcyxijsdhqwoavikptoieastbas"
 FOLD = str.maketrans(LOOKS, LATIN)
-NO_LETTERS = re.compile(r"[\W\d_]+")
-STEM = range(4, 13)  # letters of a lexicon entry
+NO_LETTERS = r"[^\p{L}\p{M}]+"  # what parts words; many scripts need the marks on their letters
+STEM = range(4, 13)  # letters of a word's beginning in the lexicon; shorter words enter whole
 TOXIC_SAMPLE, CLEAN_SAMPLE = 4_000, 8_000  # labelled documents to learn from at most
 EVIDENCE = 11.0  # least log likelihood ratio of an entry
-ENTRIES = 5_000
+BETWEEN = regex.compile(NO_LETTERS)
 
 
 def fold(text: str) -> str:
     """The folded words of a text, each with a space on either side."""
-    return f" {NO_LETTERS.sub(' ', text.lower().translate(FOLD)).strip()} "
+    return f" {BETWEEN.sub(' ', text.lower().translate(FOLD)).strip()} "
 
 
 @dataclass
 class Lexicon:
-    """Word beginnings with weights, harmless phrases, and the score at which a text is toxic."""
+    """Word beginnings with weights, harmless phrases, and the score at which a text is toxic.
+
+    A short word that must match whole ends in a space.
+    """
 
     stems: dict[str, float]
     exceptions: list[str]
@@ -83,7 +86,7 @@ def add_weight(docs: DataFrame, lexicon: Lexicon, name: str = "weight") -> DataF
 def _next_words(text: Column) -> Column:
     """Each word of a folded text with the word after it, every pair once."""
     plain = F.translate(F.lower(text), LOOKS, LATIN)
-    words = F.filter(F.split(plain, r"[^\p{L}\p{M}]+"), lambda w: w != "")
+    words = F.filter(F.split(plain, NO_LETTERS), lambda w: w != "")
 
     def pairs(own: Column) -> Column:
         return F.transform(own, lambda w, i: F.concat(w, F.lit(" "), F.coalesce(F.get(own, i + 1), F.lit(""))))
@@ -91,11 +94,18 @@ def _next_words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array(words), pairs)[0])  # so that the words are found once
 
 
+def _beginnings(word: str) -> Column:
+    """The entries that would find a word: its beginnings, or a short word itself and a space."""
+    lengths = F.sequence(F.lit(STEM[0]), F.least(F.length(word), F.lit(STEM[-1])))
+    long = F.transform(lengths, lambda n: F.substring(word, F.lit(1), n))
+    return F.when(F.length(word) >= STEM[0], long).otherwise(F.array(F.concat(word, F.lit(" "))))
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn from ``labels(doc_id, toxic)`` and the texts of ``docs``.
 
     At most ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` other documents are read, chosen by a
-    hash of their id. An occurrence counts once for each word that follows it, so that many
+    hash of their id, and this bounds the lexicon. An occurrence counts once for each word that follows it, so that many
     copies of one document don't make all its words suspicious. Without toxic or without other
     labels the lexicon is empty.
     """
@@ -111,23 +121,25 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     toxic, every = pairs.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(both), F.lit(0))).first()
     if not 0 < toxic < every:
         return Lexicon({}, [])
-    starts = F.transform(F.sequence(F.lit(STEM[0]), F.least(F.length("word"), F.lit(STEM[-1]))), lambda n: F.substring("word", F.lit(1), n))
-    words = pairs.where(F.length("word") >= STEM[0]).groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(both).alias("n"))
-    counted = words.select(F.explode(starts).alias("stem"), "t", "n").groupBy("stem").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
+    words = pairs.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(both).alias("n"))
+    counted = words.select(F.explode(_beginnings("word")).alias("stem"), "t", "n").groupBy("stem").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
     share = toxic / every
     rate, clean = F.col("t") / F.col("n"), F.col("n") - F.col("t")
     gain = F.col("t") * F.log(rate / share) + F.when(clean > 0, clean * F.log((1 - rate) / (1 - share))).otherwise(0.0)
     best = counted.where(rate > 2 * share).withColumn("gain", gain).where(F.col("gain") >= EVIDENCE)
-    rows = best.orderBy(F.desc("gain"), F.desc(F.length("stem")), "stem").limit(ENTRIES).collect()
     stems: dict[str, float] = {}
-    for row in rows:  # the best of each family of beginnings
-        if not any(row.stem.startswith(s) or s.startswith(row.stem) for s in stems):
+    begun: set[str] = set()  # all beginnings of the entries
+    for row in best.orderBy(F.desc("gain"), F.desc(F.length("stem")), "stem").collect():  # words of the sample
+        parts = {row.stem[:n] for n in range(1, len(row.stem) + 1)}
+        if row.stem not in begun and parts.isdisjoint(stems):  # the best of each family of beginnings
             odds = (row.t + 0.5) / (row.n - row.t + 0.5) * (1 - share) / share
             stems[row.stem] = min(math.log(odds), 6.0)
+            begun |= parts
     if not stems:
         return Lexicon({}, [])
-    harmless = pairs.where(F.col("word").rlike("^(" + "|".join(stems) + ")")).where("toxic = 0 and texts >= 3 and after <> ''")
-    exceptions = [f"{r.word} {r.after}" for r in harmless.orderBy(F.desc("texts"), "word", "after").limit(ENTRIES).collect()]
+    entries = docs.sparkSession.createDataFrame([(s,) for s in stems], "stem string")
+    harmless = pairs.where("toxic = 0 and texts >= 3 and after <> ''").withColumn("stem", F.explode(_beginnings("word"))).join(entries, "stem")
+    exceptions = [f"{r.word} {r.after}" for r in harmless.select("word", "after").collect()]
     lexicon = Lexicon(stems, exceptions)
     seen = add_weight(sample, lexicon).select("weight", "toxic").collect()  # a number for each sampled text
     lexicon.limit = best_limit([(r.weight, r.toxic) for r in seen])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -104,6 +105,17 @@ def test_packed_tokens_come_back_whole(docs, rows, none):
     assert packing.pack_documents(none, f"{path}/byte_bpe_50k.tiktoken").count() == 0
 
 
+@pytest.mark.parametrize("text", ["a<|endoftext|>b", "x" + " " * 1_000_000 + "y", "\n" * 1_000_000, "x" + "\t" * 200_000 + " y" + " \n\u3000" * 50_000 + "z"])
+def test_special_tokens_and_long_blanks_have_the_ids_of_the_vocabulary(text):
+    path = __import__("os").environ.get("TOKENIZER_DIR")
+    if not path:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    own = packing.load_encoder(f"{path}/byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256})
+    assert packing.token_ids(own, text) == Tokenizer.from_file(f"{path}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+
+
 def test_pipeline_groups_sequences_into_steps(spark, docs):
     if not __import__("os").environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
@@ -134,6 +146,14 @@ def test_mix_meets_targets_and_repeats(docs, none):
     assert mixing.mix_copies(none, size, [1], 1.5, 2).count() == 0
 
 
+def test_repeated_rows_are_mixed_as_often_as_asked(docs):
+    thrice = docs.unionByName(docs).unionByName(docs)
+    size = F.coalesce(F.length("text"), F.lit(0))
+    asked = mixing.mix_copies(thrice, size, [5, 2, 1], 1.5, 2).agg(F.sum("copies")).first()[0]
+    mixed = mixing.mix_documents(thrice, size, [5, 2, 1], 1.5, 2)
+    assert mixed.count() == asked and mixed.columns == docs.columns
+
+
 def test_repeated_passages_go_everywhere(docs, rows, none):
     window, texts = 35, [split(r[1]) for r in rows]
     seen = Counter(tuple(w[i : i + window]) for w in texts for i in range(len(w) - window + 1))
@@ -142,10 +162,20 @@ def test_repeated_passages_go_everywhere(docs, rows, none):
         gone = {j for i in range(len(w) - window + 1) if seen[tuple(w[i : i + window])] > 1 for j in range(i, i + window)}
         want[doc_id, len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone)] += 1
     found = repeats.cut_repeats(docs, window)
-    assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in found.collect()) == want
+    found_rows = found.collect()
+    assert Counter((r.doc_id, r.n_words, r.n_removed, " ".join(split(r.kept_text))) for r in found_rows) == want
+    assert all((r.longest_repeat > 0) == (r.n_removed > 0) for r in found_rows)
     assert repeats.cut_repeats(none, window).count() == 0
 
 
+def test_texts_keep_their_lines_without_the_passage(spark):
+    passage = " ".join(f"p{i}" for i in range(400))
+    texts = [f"one\n\n{passage}\n  two", f"{passage}\nlast line\n", f"first\tline {passage}", f"\n{passage} ", "a\nb", None]
+    found = repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.kept_text for r in found] == ["one\n  two", "last line\n", "first\tline", " ", "a\nb", None]
+    assert all(300 < r.longest_repeat <= 400 for r in found[:4]) and [r.longest_repeat for r in found[4:]] == [0, 0]
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 18, 35])
 def test_window_hashes_tell_windows_apart(length):
     words = np.random.default_rng(1).integers(0, 3, 300).astype(np.uint64) * np.uint64(0x123456789ABCDEF1)
@@ -170,6 +200,12 @@ def test_near_copies_by_brute_force(docs, rows, none):
     assert simhash.near_copies(none).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    texts = [(1, "an apple a day keeps"), (1, "wholly other words stand here"), (2, "an apple a day keeps"), (None, "no id at all here"), (None, "no id at all here"), (1, None)]
+    kept = simhash.keep_one(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([texts[0], texts[1], texts[3], texts[5]])
+
+
 def test_sketches_estimate_overlap(spark):
     words = [f"w{i}" for i in range(3000)]
     pair = spark.createDataFrame([(" ".join(words[:2000]), " ".join(words[1000:])), ("", ""), ("a b", "a  b")], "a string, b string")
@@ -254,3 +290,41 @@ def test_toxic_words_are_learned_and_found(spark, docs, none):
     others = toxicity.score_toxicity(docs, lexicon)
     assert others.where("score is null or score < 0 or score > 1").count() == 0 and others.count() == docs.count()
     assert toxicity.learn_lexicon(none, none.selectExpr("doc_id", "1 as toxic")).stems == {}
+
+
+def test_words_of_all_scripts_and_lengths_are_found(spark):
+    """Made-up insults: one with combining marks, one of three letters."""
+    r = random.Random(6)
+    plain = lambda: " ".join(r.choices([f"word{c}{d}" for c in "abcdefgh" for d in "klmnop"], k=30))
+    made = [(i, f"{plain()} {'मूर्ख' if i % 2 else 'gax'} {plain()}", 1) for i in range(80)]
+    made += [(i, f"{plain()} gaxen {plain()}", 0) for i in range(80, 400)]
+    own = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(own, own.select("doc_id", "toxic"))
+    machine = lexicon.automaton()
+    assert [(toxicity.weight_of(text, machine) > 0) == toxic for _, text, toxic in made] == [True] * 400
+
+
+def test_a_lexicon_may_be_large(spark):
+    """Six thousand made-up insults, each in fourteen texts."""
+    r = random.Random(7)
+    insults = ["".join(w) + "q" for w in r.sample(list(product("bcdfgklmnprst", repeat=4)), 6000)]
+    other = [f"a{i:05d}".translate(str.maketrans("0123456789", "uvwxyzefhi")) for i in range(50_000)]
+    made = [(i, " ".join(r.sample(insults, 6000)), 1) for i in range(14)] + [(100 + i, " ".join(r.sample(other, 25_000)), 0) for i in range(14)]
+    own = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    machine = toxicity.learn_lexicon(own, own.select("doc_id", "toxic")).automaton()
+    assert sum(toxicity.weight_of(w, machine) > 0 for w in insults) == 6000
+    assert sum(toxicity.weight_of(w, machine) > 0 for w in other) == 0
+
+
+def test_whole_pipeline_on_odd_rows(spark, rows, tmp_path):
+    if not __import__("os").environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    made = [(*r[:4], None) for r in rows] + [(3, "another text under a known id", "en", "a", 5), (None, "x\ny " * 30, None, None, None)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string, source string, n_chars long")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, i % 2, None) for i in range(9)] * 2, "doc_id long, toxic int, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = table
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == table.columns, name
+    assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.sum("length")).first()[0] > 0
