@@ -33,7 +33,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Documents without the passages that occur again; those with nothing left go."""
     cut = cut_repeats(docs, window=35).where("n_removed = 0 or n_removed < n_words")
     changed = F.col("n_removed") > 0
-    cut = cut.withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
+    cut = cut.withColumn("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cut.select(docs.columns)
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences grouped into even steps, a row for each piece of a document."""
-    return group_steps(stored(pack_documents(docs, queries.vocabulary_ranks()), "packed-pieces"))
+    return group_steps(stored(pack_documents(docs, queries.vocabulary_ranks(), specials=queries.SPECIAL_TOKENS), "packed-pieces"))
 
 
 STAGES = [
