@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
 from panelforge.session import fresh_folder
+from panelforge.sources.folders import open_folder
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -20,6 +24,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like :func:`stored` whose tables are removed when the block ends.
+
+    For steps that only lead to other stored tables; nothing that outlives the block may
+    read them.
+    """
+    parent, made = fresh_folder(spark, "scratch"), []
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        made.append(f"{parent}/{len(made)}-{label}")
+        df.write.parquet(made[-1])
+        return spark.read.schema(df.schema).parquet(made[-1])
+
+    try:
+        yield keep
+    finally:
+        if made:
+            files, path = open_folder(parent)
+            files.delete_dir(path)
+
+
 def numbered(df: DataFrame, group: str, order: list[str], name: str, rows_per_cell: int = 256) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in a repeatable order.
 
