@@ -120,16 +120,19 @@ def _cell_text(v: Column) -> Column:
     return F.coalesce(v.cast("string"), F.lit(""))
 
 
-def wide_file_texts(rows: DataFrame, metrics: DataFrame) -> DataFrame:
+def wide_file_texts(rows: DataFrame, metrics: DataFrame, drop_na: bool = False) -> DataFrame:
     """One row per ticker: ``xcat, ticker, header, n_lines, first_date, last_date, content``.
 
     ``rows`` holds ``xcat, ticker, metric, real_date, value`` (one value per series
     and date); ``metrics`` holds ``ticker, xcat, metrics`` with the sorted metric list
-    of every ticker to write, so a metric without rows still gets its column. Lines
+    of every ticker to write, so a metric without rows still gets its column. With
+    ``drop_na`` dates on which every metric is null have no line. Lines
     are built per (ticker, date), then gathered per ticker in date order: one file's
     worth, bounded by the calendar, never a whole category.
     """
     per_date = rows.groupBy("ticker", "real_date").agg(F.collect_list(F.struct("metric", "value")).alias("_cells"))
+    if drop_na:
+        per_date = per_date.where(F.exists("_cells", lambda c: c["value"].isNotNull()))
     with_header = per_date.join(metrics.select("ticker", "metrics"), "ticker")
     values = F.transform(
         "metrics",

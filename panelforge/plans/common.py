@@ -6,9 +6,12 @@ import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panelforge.operators.store import dedupe_store
+from panelforge.operators.records import LATEST_ORDER, pick_latest
+from panelforge.operators.store import dedupe_store, with_key_parts
+from panelforge.session import cut_lineage
+from panelforge.sinks.store import exists, write_registry
 from panelforge.sources.pages import parse_pages, series_records
 from panelforge.sources.tables import Tables
 
@@ -66,3 +69,46 @@ def chosen_request(t: Tables, request_id: str | None = None) -> DataFrame:
 def request_rows(t: Tables, request_id: str | None = None) -> DataFrame:
     """The logged rows of the chosen request (all its requested expressions)."""
     return t.series_requests.join(chosen_request(t, request_id), "request_id", "left_semi")
+
+
+def expression_list(t: Tables, expressions: list[str] | None) -> DataFrame:
+    """The listed series keys, each once, exactly as written; without a list all logged ones."""
+    if expressions is None:
+        return t.series_requests.select("expression").distinct()
+    return t.spark.createDataFrame([(e,) for e in set(expressions)], "expression string")
+
+
+def listed_series(t: Tables, wanted: DataFrame) -> DataFrame:
+    """What landed for each of ``wanted``: ``expression, has_series, message, points``.
+
+    That is the latest record with data, or else the latest one without. The result is written
+    to the checkpoint folder, so pages are parsed once however often it is read.
+    """
+    found = records(t).join(wanted, "expression", "left_semi")
+    return cut_lineage(t.spark, pick_latest(found, ["expression"], ("has_series", *LATEST_ORDER), ["has_series", "message", "points"]))
+
+
+def registration(keys: DataFrame) -> DataFrame:
+    """Registry rows for the series in ``keys``, registered now."""
+    parts = with_key_parts(keys.select("expression"))
+    return parts.select(
+        "expression",
+        "cid",
+        "xcat",
+        "ticker",
+        "metric",
+        F.lit(None).cast("long").alias("run_id"),
+        F.current_timestamp().alias("registered_at"),
+    )
+
+
+def update_registry(spark: SparkSession, t: Tables, keys: DataFrame, path: str) -> None:
+    """Register every incoming series, empty ones too, in the registry at ``path``.
+
+    Where there is none yet it begins with the given table, so later changes keep earlier ones.
+    """
+    there = exists(spark, path)
+    old = (spark.read.parquet(path) if there else t.registry).join(keys.select("expression"), "expression", "left_anti")
+    fresh = registration(keys)
+    new = old.select(*fresh.columns).unionByName(fresh)
+    write_registry(cut_lineage(spark, new) if there else new, path)

@@ -12,7 +12,7 @@ from panelforge.functions.keys import DEFAULT_GROUP, flat_file_path, format_expr
 from panelforge.operators import answer, audit, exchange, records as rec
 from panelforge.operators.reshape import to_nested as nest
 from panelforge.operators.store import STORE_COLUMNS, with_key_parts
-from panelforge.plans.common import chosen_request, pages, persisted, store
+from panelforge.plans.common import chosen_request, pages, persisted, store, update_registry
 from panelforge.session import fresh_folder
 from panelforge.sinks import store as sink
 from panelforge.sinks.files import read_json_records, write_json_records
@@ -66,12 +66,7 @@ def import_exchange_csv(
     path = store_path or fresh_folder(spark, "store")
     with persisted(rows) as incoming:
         sink.overwrite_with_series(spark, path, store(t), incoming, winner.select("expression"))
-    registry = t.registry.join(winner, "expression", "left_anti")
-    fresh = with_key_parts(winner.select("expression")).select(
-        "expression", "cid", "xcat", "ticker", "metric",
-        F.lit(None).cast("long").alias("run_id"), F.current_timestamp().alias("registered_at"),
-    )
-    sink.write_registry(registry.select(*fresh.columns).unionByName(fresh), registry_path or fresh_folder(spark, "registry"))
+    update_registry(spark, t, winner, registry_path or fresh_folder(spark, "registry"))
     return with_key_parts(sink.read_store(spark, path).select("expression", "real_date", "value")).select(*STORE_COLUMNS)
 
 
@@ -171,13 +166,13 @@ def _received(t: Tables, request_id: str | None) -> DataFrame:
     return answer.received_series(series_records(parsed), parsed, specs)
 
 
-def _wide_for_request(spark: SparkSession, t: Tables, request_id: str | None, root: str) -> DataFrame:
+def _wide_for_request(spark: SparkSession, t: Tables, request_id: str | None, root: str, drop_na: bool = False) -> DataFrame:
     """Write the touched tickers' merged wide files; return the received expressions."""
     with persisted(_received(t, request_id)) as received:
-        return _write_wide(spark, t, received, root)
+        return _write_wide(spark, t, received, root, drop_na)
 
 
-def _write_wide(spark: SparkSession, t: Tables, received: DataFrame, root: str) -> DataFrame:
+def _write_wide(spark: SparkSession, t: Tables, received: DataFrame, root: str, drop_na: bool) -> DataFrame:
     rows, keys = rec.incoming_series(received)
     # The keys are read back from disk, so they outlive the received records.
     keys.write.mode("overwrite").parquet(f"{root}/_received")
@@ -197,7 +192,7 @@ def _write_wide(spark: SparkSession, t: Tables, received: DataFrame, root: str)
         .groupBy("ticker")
         .agg(F.max("xcat").alias("xcat"), F.sort_array(F.collect_set("metric")).alias("metrics"))
     )
-    texts = exchange.wide_file_texts(merged.select("ticker", "metric", "real_date", "value"), metrics)
+    texts = exchange.wide_file_texts(merged.select("ticker", "metric", "real_date", "value"), metrics, drop_na)
     write_named_files(spark, texts.select(wide_file_path("xcat", "ticker").alias("path"), "content"), root)
     return keys
 
@@ -217,16 +212,18 @@ def _not_saved(keys: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def query_series_wide_files(
-    spark: SparkSession, folder: str, request_id: str | None = None, root: str | None = None
+    spark: SparkSession, folder: str, request_id: str | None = None, root: str | None = None, drop_na: bool = False
 ) -> DataFrame:
     """Save one request's series as merged wide ticker files; return the manifest.
 
+    With ``drop_na`` the files leave out dates on which every metric is null.
+
     Fails when a received series with a category was not saved. Series whose ticker
     has no category are not written and are listed in ``_unplaced``.
     """
     t = Tables(spark, folder)
     target = root or fresh_folder(spark, "wide")
-    keys = _wide_for_request(spark, t, request_id, target)
+    keys = _wide_for_request(spark, t, request_id, target, drop_na)
     placed = keys.where(F.col("xcat").isNotNull())
     unsaved = _not_saved(placed, _saved_series(spark, target)).limit(5).collect()
     if unsaved:

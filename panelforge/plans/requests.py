@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panelforge.operators import answer, records as rec
+from panelforge.functions.keys import wide_file_path
+from panelforge.operators import answer, calendar as cal, exchange, pagechain, records as rec
 from panelforge.operators.reshape import POINTS
-from panelforge.plans.common import chosen_request, pages
+from panelforge.operators.store import filter_dates, with_key_parts
+from panelforge.plans.common import FIRST_DAY, chosen_request, expression_list, listed_series, pages, today
 from panelforge.session import fresh_folder
 from panelforge.sinks.files import read_json_records, write_json_records, write_quarantine
-from panelforge.sources.pages import series_records
+from panelforge.sinks.named_files import write_named_files
+from panelforge.sources.pages import good_pages, series_records
 from panelforge.sources.tables import Tables
 
 NESTED_SCHEMA = "expression STRING, message STRING, points ARRAY<STRUCT<real_date: DATE, value: DOUBLE>>"
@@ -61,3 +64,68 @@ def query_series_nested(
     target = path or fresh_folder(spark, "nested")
     write_json_records(nested, target)
     return read_json_records(spark, target, NESTED_SCHEMA)
+
+
+def query_expressions(
+    spark: SparkSession,
+    folder: str,
+    expressions: list[str] | None = None,
+    start_date: str = FIRST_DAY,
+    end_date: str | None = None,
+    calendar: str = "weekdays",
+    nan_treatment: str = "none",
+    frequency: str = "day",
+    conversion: str = "last",
+    drop_na: bool = False,
+    root: str | None = None,
+    reports: str | None = None,
+) -> DataFrame:
+    """Answer a list of series keys from the landed pages, without a logged request.
+
+    Each series is answered by its latest landed record, between the dates (by default up to
+    today, UTC) and after the options. Listed series that are unavailable or unknown are
+    reported below ``reports`` with the source's message. With ``root`` the answer is also saved
+    as one wide CSV file for each ticker; ``drop_na`` leaves out of these files the dates on
+    which every metric is null. Without a list all series that were ever requested are answered.
+    """
+    t = Tables(spark, folder)
+    wanted = expression_list(t, expressions)
+    found = listed_series(t, wanted)
+    silent = wanted.join(found, "expression", "left").where("has_series is null or not has_series")
+    state = F.when(F.col("has_series").isNull(), "unknown").otherwise("unavailable")
+    silent.select("expression", state.alias("state"), "message").write.mode("overwrite").parquet(f"{reports or fresh_folder(spark, 'query-reports')}/unanswered")
+
+    points = filter_dates(rec.explode_points(found.where("has_series")), start_date, end_date or today())
+    aligned = cal.fill_missing(cal.align_calendar(points, calendar), nan_treatment)
+    rows = cal.resample(aligned, frequency, conversion).select("real_date", "expression", "value")
+    if root:
+        parts = with_key_parts(rows).where("xcat is not null")
+        metrics = with_key_parts(found.where("has_series")).where("xcat is not null").groupBy("ticker")
+        metrics = metrics.agg(F.max("xcat").alias("xcat"), F.sort_array(F.collect_set("metric")).alias("metrics"))
+        texts = exchange.wide_file_texts(parts.select("ticker", "metric", "real_date", "value"), metrics, drop_na)
+        write_named_files(spark, texts.select(wide_file_path("xcat", "ticker").alias("path"), "content"), root)
+    return rows
+
+
+def backfill_requests(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """What to fetch again: every requested series that is absent or unavailable.
+
+    Each row has the options of its request, and ``broken_pages``: pages of the request that
+    others point to but that never landed well. The list is saved as JSON lines at ``path``,
+    where the next download run can read it.
+    """
+    t = Tables(spark, folder)
+    parsed = pages(t)
+    states = rec.series_states(t.series_requests, series_records(parsed)).where("state in ('absent', 'unavailable')")
+    unreached = pagechain.incomplete_requests(good_pages(parsed)).select("request_id", F.col("next_ref").alias("page"))
+    landed = parsed.groupBy("request_id", F.col("page_ref").alias("page")).agg(F.max(F.col("status") == "good").alias("good"))
+    broken = unreached.unionByName(landed.where("not good").select("request_id", "page")).groupBy("request_id")
+    broken = broken.agg(F.sort_array(F.collect_set("page")).alias("broken_pages"))
+    options = ["start_date", "end_date", "calendar", "frequency", "conversion", "nan_treatment"]
+    asked = t.series_requests.select("request_id", "expression", *options).dropDuplicates(["request_id", "expression"])
+    rows = states.join(asked, ["request_id", "expression"]).join(broken, "request_id", "left")
+    pages_or_none = F.coalesce("broken_pages", F.array().cast("array<string>")).alias("broken_pages")
+    todo = rows.select("request_id", "expression", "state", pages_or_none, *options)
+    target = path or fresh_folder(spark, "fetch-again")
+    write_json_records(todo, target)
+    return read_json_records(spark, target, todo.schema)
