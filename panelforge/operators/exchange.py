@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from panelforge.functions.dates import format_date
 from panelforge.functions.keys import expression_parts, file_name_of, format_expression, key_from_file_name
 from panelforge.functions.values import nan_to_null
+from panelforge.operators.reshape import own_key
 
 SUMMARY_PREFIX = "summary_"
 
@@ -123,25 +124,26 @@ def _cell_text(v: Column) -> Column:
 def wide_file_texts(rows: DataFrame, metrics: DataFrame, drop_na: bool = False) -> DataFrame:
     """One row per ticker: ``xcat, ticker, header, n_lines, first_date, last_date, content``.
 
-    ``rows`` holds ``xcat, ticker, metric, real_date, value`` (one value per series
+    ``rows`` holds ``expression, ticker, metric, real_date, value`` (one value per series
     and date); ``metrics`` holds ``ticker, xcat, metrics`` with the sorted metric list
     of every ticker to write, so a metric without rows still gets its column. With
     ``drop_na`` dates on which every metric is null have no line. Lines
     are built per (ticker, date), then gathered per ticker in date order: one file's
     worth, bounded by the calendar, never a whole category.
     """
-    per_date = rows.groupBy("ticker", "real_date").agg(F.collect_list(F.struct("metric", "value")).alias("_cells"))
-    if drop_na:
-        per_date = per_date.where(F.exists("_cells", lambda c: c["value"].isNotNull()))
+    per_date = rows.groupBy("ticker", "real_date").agg(F.collect_list(F.struct("metric", own_key().alias("own"), "value")).alias("_cells"))
     with_header = per_date.join(metrics.select("ticker", "metrics"), "ticker")
     values = F.transform(
         "metrics",
-        lambda m: F.array_max(F.transform(F.filter("_cells", lambda c: c["metric"] == m), lambda c: c["value"])),
+        lambda m: F.array_max(F.transform(F.filter("_cells", lambda c: c["metric"] == m), lambda c: F.struct(c["own"], c["value"])))["value"],
     )
-    lines = with_header.select(
+    dated = with_header.select("ticker", "real_date", values.alias("_values"))
+    if drop_na:
+        dated = dated.where(F.exists("_values", lambda v: v.isNotNull()))
+    lines = dated.select(
         "ticker",
         "real_date",
-        F.concat_ws(",", format_date("real_date"), F.concat_ws(",", F.transform(values, _cell_text))).alias("line"),
+        F.concat_ws(",", format_date("real_date"), F.concat_ws(",", F.transform("_values", _cell_text))).alias("line"),
     )
     gathered = lines.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("real_date", "line"))).alias("_lines"))
     header = F.concat_ws(",", F.lit("real_date"), F.concat_ws(",", "metrics"))

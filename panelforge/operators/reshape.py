@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
+
+from panelforge.functions.keys import format_expression
 
 # The four metrics a ticker carries by default, in the column (name) order of wide layouts.
 PANEL_METRICS = ("eop_lag", "grading", "mop_lag", "value")
@@ -19,17 +21,28 @@ POINT = T.StructType([T.StructField("real_date", T.DateType()), T.StructField("v
 POINTS = T.ArrayType(POINT)
 
 
+def own_key() -> Column:
+    """Whether a row's series key is the default one of its ticker and metric.
+
+    Keys of other groups may share both; in wide layouts the default key's value then counts,
+    even a null one, and without it the greatest.
+    """
+    return F.coalesce(F.col("expression") == format_expression("ticker", "metric"), F.lit(False))
+
+
 def to_wide(long: DataFrame, metrics: Sequence[str] = PANEL_METRICS, by: str = "ticker") -> DataFrame:
     """One row per ``(ticker, real_date)`` where one of ``metrics`` has a row.
 
-    ``long`` needs ``ticker, metric, real_date, value`` with one row per series and
-    date (see :func:`panelforge.operators.store.dedupe_store`). Each metric becomes a
+    ``long`` needs ``expression, ticker, metric, real_date, value`` with one row per series
+    and date (see :func:`panelforge.operators.store.dedupe_store`). Each metric becomes a
     column holding its value on that date, null when it has no row or a null value.
-    Rows of other metrics and of null tickers are left out.
+    Rows of other metrics and of null tickers are left out. Where several keys share ticker
+    and metric, :func:`own_key` decides.
     """
     metrics = sorted(set(metrics))
     rows = long.where(F.col(by).isNotNull() & F.col("metric").isin(*metrics))
-    cells = [F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics]
+    best = F.struct(own_key().alias("own"), "value")
+    cells = [F.max(F.when(F.col("metric") == m, best))["value"].alias(m) for m in metrics]
     return rows.groupBy(by, "real_date").agg(*cells)
 
 

@@ -108,7 +108,7 @@ def write_wide_csv(spark: SparkSession, folder: str, root: str | None = None) ->
     metrics.where(F.col("xcat").isNull()).select("ticker").write.mode("overwrite").parquet(f"{target}/_unplaced")
     placed = metrics.where(F.col("xcat").isNotNull())
     rows = store(t).where(F.col("xcat").isNotNull() & F.col("ticker").isNotNull())
-    texts = exchange.wide_file_texts(rows.select("ticker", "metric", "real_date", "value"), placed)
+    texts = exchange.wide_file_texts(rows.select("expression", "ticker", "metric", "real_date", "value"), placed)
     write_named_files(spark, texts.select(wide_file_path("xcat", "ticker").alias("path"), "content"), target)
     return _wide_stats(spark, target)
 
@@ -181,7 +181,8 @@ def _write_wide(spark: SparkSession, t: Tables, received: DataFrame, root: str,
     keys.where(F.col("xcat").isNull()).select("expression").write.mode("overwrite").parquet(f"{root}/_unplaced")
     touched = placed_keys.select("ticker").distinct()
     old = store(t).join(touched, "ticker", "left_semi").select("expression", "real_date", "value", "ticker", "metric", "xcat")
-    kept = old.join(placed_keys.select("expression"), "expression", "left_anti")
+    # A received metric replaces the ticker's stored one whatever the groups of their keys.
+    kept = old.join(placed_keys.select("ticker", "metric"), ["ticker", "metric"], "left_anti")
     new = with_key_parts(rows.join(placed_keys.select("expression"), "expression", "left_semi")).select(
         "expression", "real_date", "value", "ticker", "metric", "xcat"
     )
@@ -192,7 +193,7 @@ def _write_wide(spark: SparkSession, t: Tables, received: DataFrame, root: str,
         .groupBy("ticker")
         .agg(F.max("xcat").alias("xcat"), F.sort_array(F.collect_set("metric")).alias("metrics"))
     )
-    texts = exchange.wide_file_texts(merged.select("ticker", "metric", "real_date", "value"), metrics, drop_na)
+    texts = exchange.wide_file_texts(merged.select("expression", "ticker", "metric", "real_date", "value"), metrics, drop_na)
     write_named_files(spark, texts.select(wide_file_path("xcat", "ticker").alias("path"), "content"), root)
     return keys
 

@@ -102,7 +102,7 @@ def query_expressions(
         parts = with_key_parts(rows).where("xcat is not null")
         metrics = with_key_parts(found.where("has_series")).where("xcat is not null").groupBy("ticker")
         metrics = metrics.agg(F.max("xcat").alias("xcat"), F.sort_array(F.collect_set("metric")).alias("metrics"))
-        texts = exchange.wide_file_texts(parts.select("ticker", "metric", "real_date", "value"), metrics, drop_na)
+        texts = exchange.wide_file_texts(parts.select("expression", "ticker", "metric", "real_date", "value"), metrics, drop_na)
         write_named_files(spark, texts.select(wide_file_path("xcat", "ticker").alias("path"), "content"), root)
     return rows
 

@@ -10,10 +10,10 @@ WITH s AS (
   ) WHERE rn = 1
 ), w AS (
   SELECT ticker, real_date,
-         max(CASE WHEN metric = 'eop_lag' THEN value END) AS eop_lag,
-         max(CASE WHEN metric = 'grading' THEN value END) AS grading,
-         max(CASE WHEN metric = 'mop_lag' THEN value END) AS mop_lag,
-         max(CASE WHEN metric = 'value' THEN value END) AS value
+         first(value ORDER BY expression = 'DB(MACRO,' || ticker || ',eop_lag)' DESC, value DESC NULLS LAST) FILTER (metric = 'eop_lag') AS eop_lag,
+         first(value ORDER BY expression = 'DB(MACRO,' || ticker || ',grading)' DESC, value DESC NULLS LAST) FILTER (metric = 'grading') AS grading,
+         first(value ORDER BY expression = 'DB(MACRO,' || ticker || ',mop_lag)' DESC, value DESC NULLS LAST) FILTER (metric = 'mop_lag') AS mop_lag,
+         first(value ORDER BY expression = 'DB(MACRO,' || ticker || ',value)' DESC, value DESC NULLS LAST) FILTER (metric = 'value') AS value
   FROM d
   WHERE ticker IS NOT NULL AND metric IN ('eop_lag', 'grading', 'mop_lag', 'value')
   GROUP BY ticker, real_date

@@ -26,10 +26,10 @@ WITH s AS (
   SELECT DISTINCT expression, ticker, metric FROM d
 )
 SELECT p.ticker, m.real_date,
-       max(CASE WHEN p.metric = 'eop_lag' THEN m.value END) AS eop_lag,
-       max(CASE WHEN p.metric = 'grading' THEN m.value END) AS grading,
-       max(CASE WHEN p.metric = 'mop_lag' THEN m.value END) AS mop_lag,
-       max(CASE WHEN p.metric = 'value' THEN m.value END) AS value
+       first(m.value ORDER BY m.expression = 'DB(MACRO,' || p.ticker || ',eop_lag)' DESC, m.value DESC NULLS LAST) FILTER (p.metric = 'eop_lag') AS eop_lag,
+       first(m.value ORDER BY m.expression = 'DB(MACRO,' || p.ticker || ',grading)' DESC, m.value DESC NULLS LAST) FILTER (p.metric = 'grading') AS grading,
+       first(m.value ORDER BY m.expression = 'DB(MACRO,' || p.ticker || ',mop_lag)' DESC, m.value DESC NULLS LAST) FILTER (p.metric = 'mop_lag') AS mop_lag,
+       first(m.value ORDER BY m.expression = 'DB(MACRO,' || p.ticker || ',value)' DESC, m.value DESC NULLS LAST) FILTER (p.metric = 'value') AS value
 FROM m JOIN parts p ON m.expression = p.expression
 WHERE p.ticker IS NOT NULL AND p.metric IN ('eop_lag', 'grading', 'mop_lag', 'value')
 GROUP BY p.ticker, m.real_date

@@ -74,3 +74,18 @@ def test_flat_files_manifest_names_every_received_series(spark, small):
     for r in manifest:
         assert r.file == r.expression + ".csv"
         assert os.path.exists(os.path.join(root.replace("file:", ""), r.file))
+
+
+def test_the_default_key_fills_a_shared_column(spark):
+    """Made-up keys of two groups that share ticker and metric."""
+    from panelforge.operators.exchange import wide_file_texts
+    from panelforge.operators.reshape import to_wide
+
+    points = [("MACRO", "value", 1, 2.0), ("ALT", "value", 1, 9.0), ("MACRO", "value", 2, None), ("ALT", "value", 2, 9.0), ("ALT", "value", 3, 4.0), ("OLD", "value", 3, 5.0)]
+    rows = spark.createDataFrame(points, "grp string, metric string, day int, value double")
+    rows = rows.selectExpr("concat('DB(', grp, ',USD_X,', metric, ')') as expression", "'USD_X' as ticker", "metric", "make_date(2024, 1, day) as real_date", "value")
+    assert [r.value for r in to_wide(rows, ["value"]).orderBy("real_date").collect()] == [2.0, None, 5.0]
+    metrics = spark.createDataFrame([("USD_X", "X", ["value"])], "ticker string, xcat string, metrics array<string>")
+    lines = ["real_date,value", "2024-01-01,2.0", "2024-01-02,", "2024-01-03,5.0"]
+    assert wide_file_texts(rows, metrics).first().content.splitlines() == lines
+    assert wide_file_texts(rows, metrics, drop_na=True).first().content.splitlines() == lines[:2] + lines[3:]
