@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelforge.functions.keys import wide_file_path
 from panelforge.operators import answer, calendar as cal, exchange, pagechain, records as rec
+from panelforge.operators.requests import runnable_requests
 from panelforge.operators.reshape import POINTS
 from panelforge.operators.store import filter_dates, with_key_parts
 from panelforge.plans.common import FIRST_DAY, chosen_request, expression_list, listed_series, pages, today
@@ -27,9 +28,15 @@ def _received(t: Tables, request_id: str | None = None, every_request: bool = Fa
     return parsed, recs, specs, answer.received_series(recs, parsed, specs)
 
 
-def run_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged request answered at once, each with its own range and options."""
+def run_requests(spark: SparkSession, folder: str, hold_back: bool = False) -> DataFrame:
+    """Every logged request answered at once, each with its own range and options.
+
+    With ``hold_back`` requests in which any row has a problem are not run; see
+    :func:`panelforge.operators.requests.request_problems`.
+    """
     _, _, specs, received = _received(Tables(spark, folder), every_request=True)
+    if hold_back:
+        specs = specs.join(runnable_requests(Tables(spark, folder).series_requests).select("request_id").distinct(), "request_id", "left_semi")
     return answer.answer_requests(received, specs).select("request_id", "expression", "real_date", "value")
 
 

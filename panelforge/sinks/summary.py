@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 SUMMARY_SCHEMA = "ticker STRING, start_date DATE, end_date DATE, metrics STRING, n_cols BIGINT, expressions STRING"
 
-# Separator of list cells; series keys and metric names never hold it.
-LIST_SEPARATOR = "|"
+# Lists are JSON text in their cells, and quotes within a cell are doubled.
+CSV_OPTIONS = {"header": "true", "escape": '"'}
 
 
 def run_stamp() -> str:
@@ -21,7 +21,7 @@ def write_summary(spark: SparkSession, summary: DataFrame, root: str, stamp: str
     """Save the summary as CSV under ``<root>/_summary_<stamp>``; nothing when it is empty.
 
     The folder name starts with an underscore, so scans of the store skip it. Lists
-    are joined into one text cell each. Returns the folder written, or None.
+    are written as JSON, so any name comes back whole. Returns the folder written, or None.
     """
     if summary.isEmpty():
         return None
@@ -30,23 +30,15 @@ def write_summary(spark: SparkSession, summary: DataFrame, root: str, stamp: str
         "ticker",
         "start_date",
         "end_date",
-        F.array_join("metrics", LIST_SEPARATOR).alias("metrics"),
+        F.to_json("metrics").alias("metrics"),
         "n_cols",
-        F.array_join("expressions", LIST_SEPARATOR).alias("expressions"),
+        F.to_json("expressions").alias("expressions"),
     )
-    flat.write.mode("error").option("header", "true").csv(target)
+    flat.write.mode("error").options(**CSV_OPTIONS).csv(target)
     return target
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved summary back with its lists split again."""
-    flat = spark.read.schema(SUMMARY_SCHEMA).option("header", "true").csv(path)
-
-    def split(c: str):
-        return F.when(F.col(c).isNull() | (F.col(c) == ""), F.array().cast("array<string>")).otherwise(
-            F.split(c, "\\" + LIST_SEPARATOR)
-        )
-
-    return flat.select(
-        "ticker", "start_date", "end_date", split("metrics").alias("metrics"), "n_cols", split("expressions").alias("expressions")
-    )
+    """Read a saved summary back with its lists as arrays."""
+    flat = spark.read.schema(SUMMARY_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return flat.withColumns({name: F.from_json(name, "array<string>") for name in ("metrics", "expressions")})

@@ -89,3 +89,15 @@ def test_the_default_key_fills_a_shared_column(spark):
     lines = ["real_date,value", "2024-01-01,2.0", "2024-01-02,", "2024-01-03,5.0"]
     assert wide_file_texts(rows, metrics).first().content.splitlines() == lines
     assert wide_file_texts(rows, metrics, drop_na=True).first().content.splitlines() == lines[:2] + lines[3:]
+
+
+def test_summaries_keep_any_name(spark, tmp_path):
+    """Made-up metric names with separators and quotes."""
+    from panelforge.sinks.summary import read_summary, write_summary
+
+    lists = [["a|b", 'say "x"', "c,d\\e"], []]
+    schema = "ticker string, start_date date, end_date date, metrics array<string>, n_cols long, expressions array<string>"
+    summary = spark.createDataFrame([(f"T{i}", None, None, x, 1, x) for i, x in enumerate(lists)], schema)
+    back = read_summary(spark, write_summary(spark, summary, str(tmp_path)))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, summary.collect()))
+    assert write_summary(spark, summary.limit(0), str(tmp_path)) is None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import brute
 import pytest
@@ -85,6 +86,48 @@ def test_run_requests_matches_plain_python(spark, folder):
     assert got == want
 
 
+def test_requests_with_problems_can_be_held_back(spark, folder):
+    from panelforge.plans import audit, requests
+
+    bad = {r.request_id for r in audit.validate_requests(spark, folder).collect()}
+    got = rows(requests.run_requests(spark, folder, hold_back=True))
+    assert got == plain(r for r in brute.run_requests(folder) if r[0] not in bad)
+
+
+def test_coverage_counts_states(spark, folder):
+    states = {}
+    for request, _, state in brute.series_states(folder):
+        states.setdefault(request, []).append(state)
+    want = []
+    for request, own in states.items():
+        obtained = sum(s in ("complete", "with_nulls", "empty") for s in own)
+        want.append((request, len(own), obtained, own.count("empty"), own.count("unavailable"), own.count("absent"), obtained / len(own)))
+    assert rows(landing.coverage(spark, folder)) == plain(want)
+
+
+def test_tickers_that_came_back(spark, folder):
+    tickers = {brute.key_parts(e)[2] for e in brute.incoming_latest(folder)} - {None}
+    assert rows(landing.distinct_tickers(spark, folder)) == plain((t,) for t in tickers)
+
+
+def test_replaced_series_of_the_first_request(spark, folder):
+    first = min((r["requested_at"], r["request_id"]) for r in brute.load(folder, "series_requests"))[1]
+    landed = [r for r in brute.records(brute.load(folder, "landing")) if r["request_id"] == first and r["points"] is not None]
+    incoming = {brute.key_parts(r["expression"])[2:] for r in landed} - {(None, None)}
+    stored = {(r["ticker"], r["metric"]) for r in brute.load(folder, "registry")}
+    assert rows(landing.replaced_series(spark, folder)) == plain(incoming & stored)
+
+
+def test_series_records_and_instruments(spark, folder):
+    records = brute.records(brute.load(folder, "landing"))
+    want = [(r["request_id"], r["page_ref"], r["landed_at"], r["expression"], None if r["points"] is None else len(r["points"])) for r in records]
+    got = landing.extract_series(spark, folder).selectExpr("request_id", "page_ref", "landed_at", "expression", "if(points is null, null, size(points))")
+    assert rows(got) == plain(want)
+    pages = brute.good_pages(folder)
+    instruments = [(p["request_id"], p["page_ref"], i.get("item"), i.get("instrument-name"), len(i.get("attributes") or [])) for p in pages for i in json.loads(p["body"])["instruments"]]
+    assert rows(landing.read_responses(spark, folder).select("request_id", "page_ref", "item", "instrument_name", "n_attributes")) == plain(instruments)
+
+
 PAIRS = '[["20240102",1.5],["2024-01-03",null],["20240104", NaN ]]'
 SERIES = '{"instruments":[{"item":%s,"attributes":[{"expression":"A","time-series":%s}%s]}]}'
 PAGES = {  # made up for the test
