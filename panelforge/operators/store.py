@@ -77,6 +77,20 @@ def with_key_parts(df: DataFrame, expression: str = "expression") -> DataFrame:
     return df.withColumn("ticker", ticker).withColumn("metric", metric).withColumn("cid", cid).withColumn("xcat", xcat)
 
 
+def registration(keys: DataFrame) -> DataFrame:
+    """Registry rows for the series in ``keys``, registered now."""
+    parts = with_key_parts(keys.select("expression"))
+    return parts.select(
+        "expression",
+        "cid",
+        "xcat",
+        "ticker",
+        "metric",
+        F.lit(None).cast("long").alias("run_id"),
+        F.current_timestamp().alias("registered_at"),
+    )
+
+
 def filter_dates(df: DataFrame, start_date: str | Column, end_date: str | Column) -> DataFrame:
     """Rows with ``start_date <= real_date <= end_date`` (both ends inclusive)."""
     start = F.lit(start_date).cast("date") if isinstance(start_date, str) else start_date

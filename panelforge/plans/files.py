@@ -12,7 +12,7 @@ from panelforge.functions.keys import DEFAULT_GROUP, flat_file_path, format_expr
 from panelforge.operators import answer, audit, exchange, records as rec
 from panelforge.operators.reshape import to_nested as nest
 from panelforge.operators.store import STORE_COLUMNS, with_key_parts
-from panelforge.plans.common import chosen_request, pages, persisted, store, update_registry
+from panelforge.plans.common import chosen_request, pages, persisted, store
 from panelforge.session import fresh_folder
 from panelforge.sinks import store as sink
 from panelforge.sinks.files import read_json_records, write_json_records
@@ -44,9 +44,7 @@ def summarize_exchange_folder(spark: SparkSession, folder: str, summary_root: st
     return summary
 
 
-def import_exchange_csv(
-    spark: SparkSession, folder: str, store_path: str | None = None, registry_path: str | None = None
-) -> DataFrame:
+def import_exchange_csv(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Merge every series of the landed wide CSV files into the store.
 
     Each header metric of a file is one incoming series (``DB(MACRO,<ticker>,<metric>)``)
@@ -65,8 +63,7 @@ def import_exchange_csv(
     rows = chosen.groupBy("expression", "real_date").agg(F.max_by("value", "line_no").alias("value"))
     path = store_path or fresh_folder(spark, "store")
     with persisted(rows) as incoming:
-        sink.overwrite_with_series(spark, path, store(t), incoming, winner.select("expression"))
-    update_registry(spark, t, winner, registry_path or fresh_folder(spark, "registry"))
+        sink.overwrite_with_series(spark, path, store(t), t.registry, incoming, winner.select("expression"))
     return with_key_parts(sink.read_store(spark, path).select("expression", "real_date", "value")).select(*STORE_COLUMNS)
 
 

@@ -65,9 +65,9 @@ def test_a_list_is_loaded_into_the_store(spark, folder):
         _, xcat, ticker, metric = brute.key_parts(e)
         loaded += [(e, ticker, xcat, metric, d) for d in [None, *points] if d is None or dt.date(1990, 1, 1) <= d <= dt.date(2026, 12, 31)]
     kept = [r for r in old if r[0] not in found]
-    path, registry = fresh_folder(spark, "store"), fresh_folder(spark, "registry")
+    path = fresh_folder(spark, "store")
     for _ in range(2):  # a second run changes nothing
-        got = store_writes.snapshot_expressions(spark, folder, None, False, end_date="2026-12-31", store_path=path, registry_path=registry)
+        got = store_writes.snapshot_expressions(spark, folder, None, False, end_date="2026-12-31", store_path=path)
         assert rows(got) == plain(plain_summary(kept + loaded))
     assert rows(store_writes.snapshot_expressions(spark, folder, end_date="2026-12-31")) == plain(plain_summary(loaded))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import brute
 import pytest
 from oracle import _norm, duck
@@ -34,6 +36,24 @@ def test_upsert_landings_matches_plain_rules(spark, folder):
     assert got == want
 
 
+def test_versions_hold_store_and_registry(spark, folder):
+    given, registered = deduped(folder), {r["expression"] for r in brute.load(folder, "registry")}
+    loaded = [r[:3] for r in brute.upsert_landings(folder, given)]
+    want = []
+    for version, points, keys in ((1, given, registered), (2, loaded, registered | set(brute.incoming_latest(folder))), (3, given, registered)):
+        held = defaultdict(lambda: (set(), []))
+        for e, d, v in [*points, *((e, None, None) for e in keys)]:
+            if e is not None:
+                series, own = held[brute.key_parts(e)[1]]
+                series.add(e)
+                own += [(d, v)] if d else []
+        for xcat, (series, own) in held.items():
+            dates = [d for d, _ in own]
+            n_values = sum(v is not None for _, v in own)
+            want.append((version, xcat, len(series), len(own), n_values, min(dates, default=None), max(dates, default=None)))
+    assert rows(store_writes.store_versions(spark, folder)) == plain(want)
+
+
 def test_upsert_twice_equals_once(spark, small):
     path = fresh_folder(spark, "twice")
     once = rows(store_writes.upsert_landings_into_store(spark, small, store_path=path))
@@ -64,14 +84,16 @@ def test_merge_keeps_sibling_tickers(spark):
         ],
         "expression string, real_date string, value double",
     ).selectExpr("expression", "to_date(real_date) as real_date", "value")
-    from panelforge.operators.store import with_key_parts
+    from panelforge.operators.store import registration, with_key_parts
 
-    sink.overwrite_store(with_key_parts(old).select(*STORE_COLUMNS), path)
+    sink.overwrite_store(with_key_parts(old).select(*STORE_COLUMNS), path, registration(old))
     empty = old.limit(0)
     keys = spark.createDataFrame([("DB(MACRO,AAA_CAT,value)",)], "expression string")
     sink.merge_into_store(spark, path, empty, keys)
     left = sorted(r.expression for r in sink.read_store(spark, path).collect())
     assert left == ["DB(MACRO,BBB_CAT,value)", "DB(MACRO,CCC_OTHER,value)"]
+    registered = sorted(r.expression for r in sink.read_registry(spark, path).collect())
+    assert registered == ["DB(MACRO,AAA_CAT,value)", *left]
 
 
 def test_snapshot_summary_covers_only_the_group(spark, small):
@@ -92,7 +114,7 @@ def test_a_second_change_keeps_the_first(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from panelforge.functions.keys import split_ticker
-    from panelforge.sinks import store as sink
+    from panelforge.operators.store import registration
 
     def points(**values):
         made = [(f"DB(MACRO,USD_{name},value)", f"USD_{name}", "value", v) for name, v in values.items()]
@@ -100,16 +122,36 @@ def test_a_second_change_keeps_the_first(spark, tmp_path):
         cid, xcat = split_ticker("ticker")
         return df.withColumns({"cid": cid, "xcat": xcat, "real_date": F.lit("2024-01-05").cast("date")})
 
-    def held():
-        return {r.ticker[4:]: r.value for r in sink.read_store(spark, path).collect()}
+    def held(version=None):
+        found = {r.ticker[4:]: r.value for r in sink.read_store(spark, path, version).collect()}
+        assert {r.ticker[4:] for r in sink.read_registry(spark, path, version).collect()} == set(found)
+        return found
+
+    def files():
+        return sorted(p.relative_to(tmp_path).as_posix() for p in (tmp_path / "store").glob("points/*/category=B/*"))
 
     path, given = str(tmp_path / "store"), points(A=1.0, B=2.0).select(*STORE_COLUMNS)
     for change in (points(A=5.0), points(C=7.0)):
-        sink.overwrite_with_series(spark, path, given, change, change.select("expression"))
+        sink.overwrite_with_series(spark, path, given, registration(given), change, change.select("expression"))
     assert held() == {"A": 5.0, "B": 2.0, "C": 7.0}
-    untouched = sorted(p.name for p in (tmp_path / "store" / "xcat=B").iterdir())
+    untouched = files()
+    assert untouched
     broken = points(A=9.0).withColumn("value", F.when(F.col("value") > 0, F.raise_error(F.lit("forced"))).cast("double"))
     with pytest.raises(Exception, match="forced"):
-        sink.overwrite_with_series(spark, path, given, broken, broken.select("expression"))
+        sink.overwrite_with_series(spark, path, given, registration(given), broken, broken.select("expression"))
+    with pytest.raises(Exception, match="forced"):
+        sink.overwrite_store(broken, path, registration(given), validate=False)
+    with pytest.raises(Exception, match="forced"):  # the observations are written by then, the registry fails
+        sink.overwrite_store(given, path, registration(broken.where("value is null")))
     assert held() == {"A": 5.0, "B": 2.0, "C": 7.0}
-    assert sorted(p.name for p in (tmp_path / "store" / "xcat=B").iterdir()) == untouched
+    assert set(untouched) <= set(files())
+
+    sink.restore_version(spark, path, 1)
+    assert [held(v) for v in (None, 1, 2)] == [{"A": 5.0, "B": 2.0}, {"A": 5.0, "B": 2.0}, {"A": 5.0, "B": 2.0, "C": 7.0}]
+    sink.overwrite_store(given.limit(0), path, registration(given.limit(0)))
+    assert (held(), sink.newest_version(spark, path)) == ({}, 4)
+    unused = sorted(r.category for r in sink.unused_writes(spark, path, 3).collect())
+    assert unused == ["A", "B", "C"]  # A and B of the write whose registry failed
+    assert sink.unused_writes(spark, path, 4).count() == 5
+    with pytest.raises(ValueError, match="no version 9"):
+        sink.read_store(spark, path, 9)
