@@ -50,7 +50,7 @@ def answer_requests(received: DataFrame, specs: DataFrame) -> DataFrame:
     """Rows ``request_id, expression, real_date, value`` after every request's options.
 
     A date that a record repeats keeps its greatest value. Order per series: date range, calendar, fill, then frequency with conversion. The
-    calendar step groups each series once; fill and resampling reuse that grouping.
+    calendar step sorts each series once; fill and resampling reuse that partitioning.
     """
     points = received.select(*KEYS, F.explode("points").alias("_p")).select(
         *KEYS, "_p.real_date", "_p.value"

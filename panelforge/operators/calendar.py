@@ -5,11 +5,10 @@ by default; ``request_id, expression`` when many requests are answered at once).
 Options may be Python strings, applied to every row, or column names, read per row,
 so that one plan answers many requests with different options.
 
-The chain shuffles once: :func:`align_calendar` groups each series into a bounded
-array (one calendar's worth of dates, about ten thousand at most), builds its
-calendar with ``sequence`` and explodes it back. The window of :func:`fill_missing`
-and the aggregate of :func:`resample` are keyed by the same series columns, so they
-reuse that partitioning.
+The chain shuffles once: :func:`align_calendar` sorts each series by date and makes the
+missing days between neighbouring observations. The window of :func:`fill_missing` and the
+aggregate of :func:`resample` are keyed by the same series columns, so they reuse that
+partitioning. No step holds a whole series in memory.
 """
 
 from __future__ import annotations
@@ -40,19 +39,6 @@ def is_weekday(d: Column) -> Column:
     return ~F.dayofweek(d).isin(1, 7)
 
 
-def _with_next(arr: Column) -> Column:
-    """Pair every element with the next one (null for the last): ``{cur, nxt}`` structs.
-
-    Lambdas then look only at their own element, never back at the whole array.
-    """
-    return F.arrays_zip(arr.alias("cur"), F.slice(arr, 2, F.greatest(F.size(arr), F.lit(1))).alias("nxt"))
-
-
-def _last_of_run(x: Column) -> Column:
-    """True when the next element has another date (or there is none)."""
-    return x["nxt"].isNull() | (x["nxt"]["real_date"] != x["cur"]["real_date"])
-
-
 def align_calendar(
     df: DataFrame,
     calendar: str | Column = "weekdays",
@@ -75,34 +61,16 @@ def align_calendar(
     def on_calendar(d: Column) -> Column:
         return (cal == F.lit("all_days")) | is_weekday(d)
 
-    seq = F.col(order) if order else F.lit(0)
-    kept = df.where(F.col("real_date").isNotNull() & on_calendar(F.col("real_date")))
-    grouped = kept.groupBy(*keys, *carry).agg(
-        F.sort_array(F.collect_list(F.struct("real_date", seq.alias("seq"), "value"))).alias("_pts")
-    )
-    # Sorted by date then order, so the last element of each date run is the one to keep.
-    pts = F.col("_pts")
-    uniq = F.transform(F.filter(_with_next(pts), lambda x: _last_of_run(x)), lambda x: x["cur"])
-    days = F.filter(
-        F.sequence(F.get(pts, 0)["real_date"], F.get(pts, F.size(pts) - 1)["real_date"]), on_calendar
-    )
-    # Merge the calendar with the observations by sorting both together: each day
-    # entry (src 0) is directly followed by its observation (src 1) when there is one.
-    # Sorting keeps this O(n log n) per series, where a lookup per day would not be.
-    day_entries = F.transform(
-        days, lambda d: F.struct(d.alias("real_date"), F.lit(0).alias("src"), F.lit(None).cast("double").alias("value"))
-    )
-    obs_entries = F.transform(
-        uniq, lambda x: F.struct(x["real_date"].alias("real_date"), F.lit(1).alias("src"), x["value"].alias("value"))
-    )
-    merged = grouped.select(*keys, *carry, F.sort_array(F.concat(day_entries, obs_entries)).alias("_m"))
-    m = F.col("_m")
-    kept = F.transform(
-        F.filter(_with_next(m), lambda x: (x["cur"]["src"] == 1) | _last_of_run(x)), lambda x: x["cur"]
-    )
-    return merged.select(*keys, *carry, F.explode(kept).alias("_p")).select(
-        *keys, *carry, "_p.real_date", "_p.value"
-    )
+    day = Window.partitionBy(*keys).orderBy("real_date", *([order] if order else []), "value")
+    following = F.lead("real_date").over(day)
+    kept = df.where(F.col("real_date").isNotNull() & on_calendar(F.col("real_date"))).withColumn("_next", following)
+    # Of a repeated date only the last row is followed by another date. Each row left makes
+    # the days up to the next one, so no task holds more than the days of one gap.
+    last = kept.where(F.col("_next").isNull() | (F.col("_next") > F.col("real_date")))
+    until = F.coalesce(F.date_sub("_next", 1), "real_date")
+    days = last.withColumn("_day", F.explode(F.sequence("real_date", until))).where(on_calendar(F.col("_day")))
+    value = F.when(F.col("_day") == F.col("real_date"), F.col("value")).alias("value")
+    return days.select(*keys, *carry, F.col("_day").alias("real_date"), value)
 
 
 def fill_missing(

@@ -17,8 +17,8 @@ from panelforge.sources.tables import Tables
 def _aligned_store(t: Tables, calendar: str = "weekdays", carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw store rows aligned to a calendar, resolving repeated dates on the way.
 
-    Repeated ``(expression, real_date)`` rows are resolved inside the per-series
-    arrays of the calendar step (latest ``stored_at``, then greatest value), which
+    Repeated ``(expression, real_date)`` rows are resolved by the calendar step as it
+    goes through each series by date (latest ``stored_at``, then greatest value), which
     gives the same rows as deduplicating first but saves a whole shuffle.
     """
     raw = st.clean_values(t.store_points).withColumn("_order", F.struct("stored_at", "value"))
