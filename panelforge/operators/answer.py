@@ -8,7 +8,7 @@ row, so there is no loop over requests on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from panelforge.functions.dates import utc_date
 from panelforge.operators import calendar as cal
@@ -29,20 +29,25 @@ def request_specs(requests: DataFrame) -> DataFrame:
     ).dropDuplicates(["request_id", "expression"])
 
 
-def last_page_landings(pages: DataFrame) -> DataFrame:
-    """(request_id, page_ref, landed_at) of the last landing of every good page."""
-    good = pages.where(F.col("status") == "good")
-    return good.groupBy("request_id", "page_ref").agg(F.max("landed_at").alias("landed_at"))
+def last_landings(pages: DataFrame) -> DataFrame:
+    """The good pages as they landed last; equal landing times all stay.
+
+    Pages are parsed once and ranked; earlier landings go before the shuffle where one task
+    holds several, so a page that lands often isn't gathered.
+    """
+    good = F.col("status") == "good"
+    rank = F.rank().over(Window.partitionBy("request_id", "page_ref").orderBy(F.desc(good), F.desc("landed_at")))
+    # Good pages are ranked first and chosen last: a filter before the ranking would parse all twice.
+    return pages.withColumn("_rank", rank).where((F.col("_rank") == 1) & good).drop("_rank")
 
 
-def received_series(records: DataFrame, pages: DataFrame, specs: DataFrame) -> DataFrame:
+def received_series(records: DataFrame, specs: DataFrame) -> DataFrame:
     """Per requested (request, expression): the record it received, time-series not null.
 
-    Only the last landing of each page of the request counts. Keys match exactly, so
-    a padded key matches nothing.
+    ``records`` are those of :func:`last_landings`, as only the last landing of each page of a
+    request counts. Keys match exactly, so a padded key matches nothing.
     """
-    on_last = records.join(last_page_landings(pages), ["request_id", "page_ref", "landed_at"], "left_semi")
-    wanted = on_last.where("has_series").join(specs.select(*KEYS), list(KEYS), "left_semi")
+    wanted = records.where("has_series").join(specs.select(*KEYS), list(KEYS), "left_semi")
     return pick_latest(wanted, list(KEYS))
 
 

@@ -160,7 +160,7 @@ def to_nested(spark: SparkSession, folder: str, path: str | None = None) -> Data
 def _received(t: Tables, request_id: str | None) -> DataFrame:
     parsed = pages(t)
     specs = answer.request_specs(t.series_requests).join(chosen_request(t, request_id), "request_id", "left_semi")
-    return answer.received_series(series_records(parsed), parsed, specs)
+    return answer.received_series(series_records(answer.last_landings(parsed)), specs)
 
 
 def _wide_for_request(spark: SparkSession, t: Tables, request_id: str | None, root: str, drop_na: bool = False) -> DataFrame:

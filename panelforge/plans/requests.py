@@ -24,8 +24,8 @@ def _received(t: Tables, request_id: str | None = None, every_request: bool = Fa
     specs = answer.request_specs(t.series_requests)
     if not every_request:
         specs = specs.join(chosen_request(t, request_id), "request_id", "left_semi")
-    recs = series_records(parsed)
-    return parsed, recs, specs, answer.received_series(recs, parsed, specs)
+    received = answer.received_series(series_records(answer.last_landings(parsed)), specs)
+    return parsed, series_records(parsed), specs, received
 
 
 def run_requests(spark: SparkSession, folder: str, hold_back: bool = False) -> DataFrame:
