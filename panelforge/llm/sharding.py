@@ -5,19 +5,21 @@ cuts the space, along its widest dimension, at the weighted median of the bytes,
 on within both halves until each leaf holds the target bytes. Readers that want one source
 or language then open few shards.
 
-Medians are found by Spark: each pass counts the bytes in bins of every open node, and the
-next pass looks only into the bin that holds the median. The driver sees bins, never rows.
+Medians are found by Spark: each pass counts the bytes in bins of every box that is to be cut,
+and the next pass looks only into the bin that holds the median. The driver sees one row for
+each box, never documents.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.window import Window
 
-from panelforge.llm.stored import numbered, stored
+from panelforge.llm.stored import numbered, scratch, stored
 
-BINS = 2048  # bins a node and pass
+BINS = 2048  # bins a box and pass
 SLACK = 0.001  # bytes by which a cut may miss the median, as a part of a shard
 
 
@@ -36,89 +38,63 @@ def _low(tie: Column) -> Column:
     return F.xxhash64(tie).bitwiseAND(F.lit(0xFFFFFFFF))
 
 
-@dataclass
-class Node:
-    """A box of the tree that is to become ``leaves`` shards, the first being ``first``."""
+def split_evenly(points: DataFrame, dims: list[str], size: str, shards: int, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Add ``shard`` to ``points``: its place among ``shards`` boxes of near equal ``size``.
 
-    first: int
-    leaves: int
-    dim: str = ""
-    cut: int = 0
-    left: Node | None = None
-    right: Node | None = None
+    ``points`` is a stored table. Every level of the tree is written by ``keep`` with the box
+    of each row, so a pass costs about the same for a thousand boxes as for ten.
+    """
+    spark, placed = points.sparkSession, points.withColumn("shard", F.lit(0))
+    leaves, spans = {0: shards}, []  # boxes still to be cut, each named by its first shard
+    while leaves := {box: n for box, n in leaves.items() if n > 1}:
+        ends = [f(d).alias(f"{f.__name__}_{d}") for d in dims for f in (F.min, F.max)]
+        search = []
+        for row in placed.groupBy("shard").agg(F.sum(size).alias("total"), *ends).collect():  # a row for each box
+            widths = [row[f"max_{d}"] - row[f"min_{d}"] for d in dims]
+            spans = spans or [max(w, 1) for w in widths]
+            if n := leaves.get(row.shard):
+                dim = max(range(len(dims)), key=lambda i: widths[i] / spans[i])
+                low, high = row[f"min_{dims[dim]}"], row[f"max_{dims[dim]}"]
+                search.append((row.shard, dim, low, _step(low, high), row.total * (n // 2) // n, int(SLACK * row.total / n)))
+        cuts = [(box, dim, cut, leaves[box] // 2) for box, dim, cut in _medians(placed, dims, size, search)]
+        if not cuts:  # no box with rows is left to cut
+            break
+        leaves = {start: n for box, _, _, half in cuts for start, n in ((box, half), (box + half, leaves[box] - half))}
+        table = F.broadcast(spark.createDataFrame(cuts, "shard int, _dim int, _cut long, _half int"))  # a row for each box
+        above = F.get(F.array(*dims), F.col("_dim")) >= F.col("_cut")
+        placed = placed.join(table, "shard", "left").withColumn("shard", F.when(above, F.expr("shard + _half")).otherwise(F.col("shard")))
+        placed = keep(placed.select(*points.columns, "shard"), "boxes")
+    return placed
 
-    def column(self, pick) -> Column:
-        """``pick(open node)`` for the node that a row falls into."""
-        if self.left is None:
-            return pick(self)
-        return F.when(F.col(self.dim) < F.lit(self.cut), self.left.column(pick)).otherwise(self.right.column(pick))
 
-    def ends(self) -> list[Node]:
-        return [self] if self.left is None else self.left.ends() + self.right.ends()
+def _step(low: int, high: int) -> int:
+    """The width of a bin, so that ``BINS`` of them reach from ``low`` to ``high``."""
+    return (high - low) // BINS + 1
 
 
-def kd_tree(points: DataFrame, dims: list[str], size: str, shards: int) -> Node:
-    """Cut ``points`` into ``shards`` boxes of near equal ``size``. ``points`` is a stored table."""
-    root = Node(0, shards)
-    spans: dict[str, int] = {}
-    while nodes := {n.first: n for n in root.ends() if n.leaves > 1}:
-        own = points.withColumn("_node", root.column(lambda n: F.lit(n.first if n.leaves > 1 else -1))).where("_node >= 0")
-        found = own.groupBy("_node").agg(
-            F.sum(size).alias("total"), *(f(d).alias(f"{f.__name__}_{d}") for d in dims for f in (F.min, F.max))
-        )
-        search = {}
-        for row in found.collect():  # a row for each open node
-            width = {d: row[f"max_{d}"] - row[f"min_{d}"] for d in dims}
-            spans = spans or {d: max(w, 1) for d, w in width.items()}
-            dim = max(dims, key=lambda d: width[d] / spans[d])
-            node = nodes[row["_node"]]
-            want = row["total"] * (node.leaves // 2) / node.leaves
-            search[node.first] = [dim, row[f"min_{dim}"], row[f"max_{dim}"] + 1, want, SLACK * row["total"] / node.leaves]
-        if not search:
-            break
-        for first, (dim, cut) in _medians(own, size, search).items():
-            node, half = nodes[first], nodes[first].leaves // 2
-            node.dim, node.cut = dim, cut
-            node.left, node.right = Node(first, half), Node(first + half, node.leaves - half)
-        if search.keys() != nodes.keys():  # no row is left for a node: nothing to cut
-            for first in nodes.keys() - search.keys():
-                nodes[first].leaves = 1
-    return root
-
-
-def _medians(own: DataFrame, size: str, search: dict[int, list]) -> dict[int, tuple[str, int]]:
-    """For each node, the value of its dimension below which lie the wanted bytes."""
-    done = {}
+def _medians(placed: DataFrame, dims: list[str], size: str, search: list[tuple]) -> Iterator[tuple[int, int, int]]:
+    """For each box, the value of its dimension below which the wanted bytes lie.
+
+    ``search`` holds (box, dimension, lowest value, bin width, wanted bytes, bytes it may miss).
+    """
+    names = "shard int, _dim int, _low long, _step long, _want long, _slack long"
     while search:
-        steps = {k: max(1, -(-(high - low) // BINS)) for k, (_, low, high, _, _) in search.items()}
-        value = low_of = step_of = None
-        for k, (dim, low, _, _, _) in search.items():
-            here = F.col("_node") == k
-            value = F.when(here, F.col(dim)) if value is None else value.when(here, F.col(dim))
-            low_of = F.when(here, F.lit(low)) if low_of is None else low_of.when(here, F.lit(low))
-            step_of = F.when(here, F.lit(steps[k])) if step_of is None else step_of.when(here, F.lit(steps[k]))
-        binned = own.select(
-            "_node", size, value.alias("v"), low_of.cast("long").alias("low"), step_of.cast("long").alias("step")
-        )
-        sums: dict[int, dict[int, tuple]] = {k: {} for k in search}
-        rows = binned.where(f"v >= low and v < low + step * {BINS}").groupBy("_node", F.expr("(v - low) div step").alias("bin")).agg(
-            F.sum(size).alias("n"), F.min("v").alias("low"), F.max("v").alias("high")
+        table = F.broadcast(placed.sparkSession.createDataFrame(search, names))  # a row for each box
+        own = placed.join(table, "shard").withColumn("_value", F.get(F.array(*dims), F.col("_dim")))
+        own = own.withColumn("_bin", F.expr("(_value - _low) div _step")).where(f"_value >= _low and _bin < {BINS}")
+        bins = own.groupBy("shard", "_dim", "_want", "_slack", "_bin").agg(
+            F.sum(size).alias("n"), F.min("_value").alias("first"), F.max("_value").alias("last")
         )
-        for row in rows.collect():  # at most BINS rows for each open node
-            sums[row["_node"]][row["bin"]] = row["n"], row["low"], row["high"]
-        for k, (dim, low, _, want, slack) in list(search.items()):
-            below = 0
-            for b in sorted(sums[k]):
-                n, first, final = sums[k][b]
-                if below + n >= want:
-                    break
-                below += n
-            if n <= slack or first == final:
-                done[k] = dim, final + 1 if below + n - want <= want - below else first
-                del search[k]
+        upto = F.sum("n").over(Window.partitionBy("shard").orderBy("_bin"))  # BINS rows at most
+        reached = bins.withColumn("upto", upto).where("upto >= _want").groupBy("shard", "_dim", "_want", "_slack")
+        search = []
+        for row in reached.agg(F.min_by(F.struct("n", "first", "last", "upto"), "_bin").alias("bin")).collect():  # a row for each box
+            n, first, last, upto = row["bin"]
+            missing = row["_want"] - (upto - n)
+            if n <= row["_slack"] or first == last:
+                yield row["shard"], row["_dim"], last + 1 if n - missing <= missing else first
             else:
-                search[k] = [dim, first, final + 1, want - below, slack]
-    return done
+                search.append((row["shard"], row["_dim"], first, _step(first, last), missing, row["_slack"]))
 
 
 def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", labels: tuple[str, ...] = ("source", "lang")) -> DataFrame:
@@ -132,16 +108,14 @@ def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     """
     words = F.coalesce(F.col(text), F.lit(""))
     size = (F.octet_length(words) + 8).cast("long")
-    points = stored(
-        docs.select(
-            F.col(key),
-            size.alias("size"),
-            F.crc32(words.cast("binary")).alias("text_crc32"),
-            *(category_position(F.col(c), F.col(key)).alias(f"_{c}") for c in labels),
-            amount_position(size, F.col(key)).alias("_size"),
-        ),
-        "shard-points",
+    points = docs.select(
+        F.col(key),
+        size.alias("size"),
+        F.crc32(words.cast("binary")).alias("text_crc32"),
+        *(category_position(F.col(c), F.col(key)).alias(f"_{c}") for c in labels),
+        amount_position(size, F.col(key)).alias("_size"),
     )
-    tree = kd_tree(points, [*(f"_{c}" for c in labels), "_size"], "size", shards)
-    placed = points.select(key, "size", "text_crc32", tree.column(lambda n: F.lit(n.first)).alias("shard"))
-    return numbered(stored(placed, "shards"), "shard", [key, "text_crc32"], "slot")
+    with scratch(docs.sparkSession) as keep:
+        boxes = split_evenly(keep(points, "points"), [*(f"_{c}" for c in labels), "_size"], "size", shards, keep)
+        placed = stored(boxes.select(key, "size", "text_crc32", "shard"), "shards")
+    return numbered(placed, "shard", [key, "text_crc32"], "slot")

@@ -5,8 +5,9 @@ subdomains and for every path that begins with the rule's path. The longest rule
 fits a URL decides.
 
 Lists may hold millions of rules, so no URL is compared with every rule. A URL is
-expanded into its host suffixes times its path prefixes, the expansions are joined to
-the rules on the first digits of a SHA-256 digest, and the full digest confirms a match.
+expanded into its host suffixes times its path prefixes, as far as rules of that depth exist.
+The expansions are joined to the rules on the first digits of a SHA-256 digest, and the full
+digest confirms a match.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ def _digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat(host, F.lit("\n"), path), 256)
 
 
+def _count(text: str, mark: str) -> Column:
+    """How often a character occurs in a column."""
+    return F.length(text) - F.length(F.translate(text, mark, ""))
+
+
 def prepare_rules(rules: DataFrame) -> DataFrame:
     """Digests of ``rules(host, path, verdict)``; rows with a null are left out.
 
@@ -53,6 +59,8 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
             F.substring(_digest(F.col("host"), F.regexp_extract("path", r"(?s)^.*/", 0)), 1, SHORT).alias("_short"),
             _digest(F.col("host"), F.col("path")).alias("_full"),
             F.length("path").alias("_reach"),
+            _count("host", ".").alias("_labels"),
+            _count("path", "/").alias("_slashes"),
             F.concat("host", "path").alias("rule"),
             "verdict",
         )
@@ -69,19 +77,19 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, url: str = "url", defaul
     """
     named = pages.withColumns({"host": F.coalesce(url_host(F.col(url)), F.lit("")), "path": F.coalesce(url_path(F.col(url)), F.lit(""))})
     named = named.drop("rule", "verdict")
-    labels = F.split("host", r"\.")
-    steps = F.split("path", "/")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    prefixes = F.transform(
-        F.sequence(F.lit(0), F.size(steps) - 1),
-        lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(steps, F.lit(1), i), "/"), F.lit("/"))),
-    )
-    places = named.select("host", "path").distinct()
+    known = stored(prepare_rules(rules), "url-rules")
+    depths = known.select("_labels", "_slashes").distinct().collect()  # hosts have at most 127 labels, and rules few slashes
+    if not depths:
+        return named.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+    own_depth = F.struct(_count("host", ".").alias("labels"), _count("path", "/").alias("slashes"))
+    depth = F.array(*(F.struct(F.lit(d["_labels"]).alias("labels"), F.lit(d["_slashes"]).alias("slashes")) for d in depths))
     fitting = (
-        places.withColumn("_suffix", F.explode(suffixes))
-        .withColumn("_prefix", F.explode(prefixes))
+        named.select("host", "path", own_depth.alias("_own"))
+        .withColumn("_depth", F.explode(F.filter(depth, lambda d: (d["labels"] <= F.col("_own.labels")) & (d["slashes"] <= F.col("_own.slashes")))))
+        .withColumn("_suffix", F.expr("substring_index(host, '.', -1 - _depth.labels)"))
+        .withColumn("_prefix", F.expr("if(_depth.slashes = 0, '', substring_index(path, '/', _depth.slashes) || '/')"))
         .withColumn("_short", F.substring(_digest(F.col("_suffix"), F.col("_prefix")), 1, SHORT))
-        .join(prepare_rules(rules), "_short")
+        .join(known, "_short")
         .where(_digest(F.col("_suffix"), F.expr("substring(path, 1, _reach)")) == F.col("_full"))
     )
     judged = fitting.groupBy("host", "path").agg(

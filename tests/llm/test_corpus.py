@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 from itertools import product
 
@@ -64,9 +65,36 @@ def test_url_rules(spark):
     assert url_rules.apply_url_rules(pages.limit(0), found.select("host", "path", "verdict")).count() == 0
 
 
+def test_url_rules_by_brute_force(spark):
+    r = random.Random(5)
+    hosts = [".".join(r.choices(["a", "b", "net", ""], k=r.randint(1, 4))) for _ in range(40)]
+    paths = ["/".join(r.choices(["", "x", "xy", "é"], k=r.randint(1, 5))) for _ in range(40)]
+    rules = {(h, p if p.startswith("/") else f"/{p}"): r.choice(["allow", "block"]) for h, p in zip(hosts[:25], paths[:25], strict=True)}
+    urls = [f"http://{r.choice(hosts)}/{r.choice(paths)}{r.choice(['', '?q', '#/x'])}" for _ in range(300)] + ["http://a.net/" + "x/" * 40_000]
+
+    def judge(url: str) -> tuple:
+        host, slash, rest = url[7:].partition("/")
+        path = (slash + rest).split("?")[0].split("#")[0]
+        fits = [(len(h + p), len(h), h + p, v) for (h, p), v in rules.items() if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return (url, host, path, *(max(fits)[2:] if fits else (None, "unknown")))
+
+    listed = spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string")
+    found = url_rules.apply_url_rules(spark.createDataFrame([(u,) for u in urls], "url string"), listed, default="unknown")
+    assert Counter(map(tuple, found.select("url", "host", "path", "rule", "verdict").collect())) == Counter(map(judge, urls))
+    assert url_rules.apply_url_rules(found, listed.limit(0)).where("rule is null and verdict = 'allow'").count() == len(urls)
+
+
+def test_many_shards_are_even(spark):
+    sizes = spark.range(6000).selectExpr("id as doc_id", "repeat('x', int(id % 50)) as text", "if(id % 3 = 0, 'hot', string(id % 40)) as source", "'en' as lang")
+    found = sharding.shard_documents(sizes, 300).groupBy("shard").agg(F.sum("size").alias("n"), F.count("*").alias("rows"), F.max("slot").alias("last")).collect()
+    assert sorted(r.shard for r in found) == list(range(300)) and all(r.last == r.rows - 1 for r in found)
+    assert max(r.n for r in found) - min(r.n for r in found) <= 4 * 57  # 57 bytes is the largest document
+
+
 def test_shards_are_even_and_slots_gapless(docs, rows, none):
     found = sharding.shard_documents(docs, 4).collect()
-    assert len(found) == len(rows)
+    plain = [(r[0], (r[1] or "").encode()) for r in rows]
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in found) == Counter((i, len(t) + 8, zlib.crc32(t)) for i, t in plain)
     bytes_of = Counter()
     for r in found:
         bytes_of[r.shard] += r.size
