@@ -20,7 +20,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -35,7 +35,7 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
 
     def keep(df: DataFrame, label: str) -> DataFrame:
         made.append(f"{parent}/{len(made)}-{label}")
-        df.write.parquet(made[-1])
+        df.write.parquet(made[-1], compression="zstd")
         return spark.read.schema(df.schema).parquet(made[-1])
 
     try:
