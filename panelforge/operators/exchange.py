@@ -86,7 +86,9 @@ def read_saved_files(files: DataFrame) -> DataFrame:
     metrics = F.slice(F.split(F.get("lines", 0), ",", -1), 2, F.greatest(F.size(F.split(F.get("lines", 0), ",", -1)) - 1, F.lit(0)))
     wide = F.transform(metrics, lambda m: format_expression(F.col("key"), m))
     data = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
-    rows = parted.select("path", F.when(F.col("flat"), F.array("key")).otherwise(wide).alias("series"), F.explode(data).alias("line"))
+    # Only the path and the names travel with each line; taken after the lines, the names would need the whole file again.
+    named = parted.select("path", F.when(F.col("flat"), F.array("key")).otherwise(wide).alias("series"), data.alias("data"))
+    rows = named.select("path", "series", F.explode("data").alias("line"))
     cells = rows.select("path", F.split("line", ",", -1).alias("cells"), F.posexplode("series").alias("at", "expression"))
     cell = F.get("cells", F.col("at") + 1)
     return cells.select(

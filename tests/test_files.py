@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from oracle import _norm
+from pyspark.sql import functions as F
 
 from panelforge.operators import exchange
 from panelforge.plans import files, views
@@ -101,3 +102,11 @@ def test_summaries_keep_any_name(spark, tmp_path):
     back = read_summary(spark, write_summary(spark, summary, str(tmp_path)))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, summary.collect()))
     assert write_summary(spark, summary.limit(0), str(tmp_path)) is None
+
+
+def test_long_saved_file_is_not_copied_for_each_line(spark):
+    n = 60_000  # each line with the whole file would be 60 GB
+    lines = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.concat(F.date_add(F.lit("1900-01-01"), i), F.lit(","), i, F.lit(",")))
+    made = spark.range(1).select(F.lit("A/USD_A.csv").alias("path"), F.concat_ws("\n", F.lit("real_date,value,grading"), lines).alias("content"))
+    got = exchange.read_saved_files(made).groupBy("expression").agg(F.count("*"), F.sum("value")).collect()
+    assert sorted(map(tuple, got)) == [("DB(MACRO,USD_A,grading)", n, None), ("DB(MACRO,USD_A,value)", n, n * (n + 1) / 2)]
