@@ -186,3 +186,11 @@ def test_a_date_that_a_record_repeats_keeps_its_greatest_value(spark):
     points = [(dt.date(2024, 1, d), v) for d, v in ((2, 3.0), (1, None), (2, 2.0), (1, 1.0))]
     row = unique_points(spark.createDataFrame([(points,)], "points array<struct<real_date: date, value: double>>")).first()
     assert [p.value for p in row.points] == [1.0, 3.0]
+
+
+def test_series_records_parse_each_page_once(spark, small):
+    from panelforge.plans.common import records
+    from panelforge.sources.tables import Tables
+
+    plan = records(Tables(spark, small)).where("has_series")._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and not [x for x in plan.splitlines() if "Filter" in x and "from_json" in x]
