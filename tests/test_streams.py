@@ -24,6 +24,11 @@ def test_unavailable_series_of_part_files(spark, parts):
     assert got and not diff(got, rows_of_spark(landing.unavailable_series(spark, parts)))
 
 
+def test_backlog_of_small_files_is_one_batch(spark, parts, tmp_path):
+    streams.stream.unavailable_report(spark, parts, str(tmp_path))
+    assert [p.name for p in (tmp_path / "table").glob("batch_id=*")] == ["batch_id=0"]
+
+
 def test_page_health_counts_every_page(spark, parts, small):
     assert not diff(rows_of_spark(streams.stream_page_health(spark, parts)), rows_of_spark(streams.stream_page_health(spark, small)))
 
