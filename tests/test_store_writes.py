@@ -155,3 +155,14 @@ def test_a_second_change_keeps_the_first(spark, tmp_path):
     assert sink.unused_writes(spark, path, 4).count() == 5
     with pytest.raises(ValueError, match="no version 9"):
         sink.read_store(spark, path, 9)
+
+
+def test_small_categories_have_one_file(spark, small, tmp_path):
+    store_writes.write_store(spark, small, store_path=str(tmp_path))
+    folders = list(tmp_path.glob("points/write=*/category=*"))
+    assert folders and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+
+
+def test_series_list_enters_a_new_store_in_one_write(spark, small, tmp_path):
+    store_writes.snapshot_expressions(spark, small, overwrite=False, end_date="2026-12-31", store_path=str(tmp_path))
+    assert sink.newest_version(spark, str(tmp_path)) == 1
