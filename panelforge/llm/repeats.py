@@ -8,9 +8,9 @@ level is looked at in the next:
   with the smallest hash.
 * The full length. Every window around a seed that occurs again is compared. Those that repeat
   are what is cut.
-* Twice the length and on. Repeated windows are chained, those next to each other first, then
-  chains of two, four and so on, until no chain occurs again. This tells how long the copied
-  passages are.
+* Beyond the full length. From where copies begin, each passage grows by the largest step that
+  still occurs again, then by half of it and so on, down to one word. This tells how long the
+  copied passages are.
 
 Rows are windows, counted with partial sums, so a passage that a third of all documents
 share is no burden on a single task. Equal texts are told by a 64-bit hash and are searched
@@ -20,11 +20,11 @@ once; windows are compared by 96 bits.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
@@ -33,7 +33,8 @@ from panelforge.llm.stored import scratch, stored
 
 Keep = Callable[[DataFrame, str], DataFrame]
 BASE, CHECK_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
-MARKS = 8  # one repeated window in so many is chained
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
+TEXTS = 256  # texts whose windows are looked at together
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 BLOCK = 200_000  # words looked at together
 
@@ -150,31 +151,92 @@ def repeated_windows(docs: DataFrame, window: int, keep: Keep = stored) -> DataF
     return windows.join(_again(windows, keep, "hash", "check"), ["hash", "check"])
 
 
-def longest_repeats(windows: DataFrame, window: int, keep: Keep = stored) -> DataFrame:
-    """``key`` and ``longest``, the words of the longest chain of a text that occurs again.
+def _windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts with the places and hashes of their repeated windows, the text of each and its number in it."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, TEXTS):
+            texts = batch.slice(first, TEXTS)
+            sizes = pc.list_value_length(texts["ats"]).to_numpy(zero_copy_only=False)
+            ats, hashes = (texts[name].flatten().to_numpy() for name in ("ats", "hashes"))
+            yield texts, ats, hashes, np.repeat(np.arange(len(sizes)), sizes), np.arange(len(ats)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated windows with the one just before, if that repeats too, and how many follow without a gap."""
+    for texts, ats, hashes, text, n in _windows_of(batches):
+        gap = (np.diff(ats) != 1) | (np.diff(text) != 0)
+        ends = np.append(np.flatnonzero(gap), len(ats) - 1)
+        room = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(ats))
+        before = pa.array(np.roll(hashes, 1), mask=np.append(True, gap))
+        keys, copies = (texts[name].take(pa.array(text)) for name in ("key", "copies"))
+        yield pa.record_batch([pa.array(hashes), before, keys, copies, pa.array(n.astype(np.int32)), pa.array(room.astype(np.int32))], ["hash", "before", "key", "copies", "n", "room"])
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Running sums of a text's window hashes, from which the hash of any row of windows is told."""
+    for texts, _, hashes, _, n in _windows_of(batches):
+        sums = np.cumsum(hashes.view(np.uint64) * np.power(np.uint64(BASE), n.astype(np.uint64)))
+        offsets = np.append(0, np.cumsum(pc.list_value_length(texts["ats"]).to_numpy(zero_copy_only=False)))
+        yield pa.record_batch([texts["key"], pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(sums.view(np.int64)))], ["key", "sums"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages with the hash of their windows after the first, the ``n``-th, from the running sums at both ends."""
+    for batch in batches:
+        low, high = (batch[name].fill_null(0).to_numpy().view(np.uint64) for name in ("low", "high"))
+        turned = (high - low) * np.power(np.uint64(BASE_INVERSE), batch["n"].to_numpy().astype(np.uint64))
+        rest = pa.array(turned.view(np.int64), mask=batch["high"].is_null().to_numpy(zero_copy_only=False))
+        yield batch.drop_columns(["low", "high"]).append_column("rest", rest)
+
+
+def texts_with_repeats(windows: DataFrame) -> DataFrame:
+    """``key, copies, ats, hashes``: each text with its repeated windows, by place."""
+    texts = windows.groupBy("key").agg(F.max("copies").alias("copies"), F.sort_array(F.collect_list(F.struct("at", "hash"))).alias("all"))
+    # Copies of a text may each have brought its windows.
+    once = F.filter("all", lambda w, i: (i == 0) | (w.at > F.get("all", i - 1).at))
+    texts = texts.withColumn("all", F.when(F.col("copies") > 1, once).otherwise(F.col("all")))
+    return texts.select("key", "copies", F.col("all.at").alias("ats"), F.col("all.hash").alias("hashes"))
 
-    ``windows`` comes from :func:`repeated_windows`. Some windows are marks, chosen by their
-    content, so that copies have the same ones. Two marks with no gap between their windows
-    make a chain. What occurs again is joined to the chain that begins where it ends, which
-    doubles it, until nothing does. A passage may be some words longer than its chain.
+
+def longest_repeats(texts: DataFrame, window: int, keep: Keep = stored) -> DataFrame:
+    """``key`` and ``longest``, the words of the longest passage of a text that begins elsewhere too.
+
+    ``texts`` comes from :func:`texts_with_repeats`, stored. A longest passage begins where its
+    copies differ in the word before, so it is looked for from all such places. Each passage
+    grows by a step if it then still occurs again, and steps are halved down to one word. Where
+    passages grow together, one of them also stays behind as it was, for others to be compared
+    with. Those that can't become the longest of their text are only compared with, too.
     """
-    marks = windows.where(F.pmod("hash", F.lit(MARKS)) == 0)
-    following = Window.partitionBy("key").orderBy("at")
-    here = marks.select("*", F.row_number().over(following).alias("n"), F.lead("at").over(following).alias("end"), F.lead("hash").over(following).alias("other"))
-    chains = here.where(F.col("end") - F.col("at") <= window)
-    chains = chains.select("key", "copies", "n", "at", "end", F.xxhash64("hash", "check", "other", F.col("end") - F.col("at")).alias("hash"))
-    reach, found = 1, []
-    while True:
-        chains = keep(chains, "chains")
-        again = keep(chains.join(_again(chains, keep, "hash"), "hash"), "repeated-chains")
-        longest = keep(again.groupBy("key").agg(F.max(F.col("end") - F.col("at") + window).alias("longest")), "chain-lengths")
-        found.append(longest)
-        if longest.isEmpty():
-            break
-        after = again.select("key", (F.col("n") - reach).alias("n"), F.col("end").alias("_end"), F.col("hash").alias("_hash"))
-        chains = again.join(after, ["key", "n"]).select("key", "copies", "n", "at", F.col("_end").alias("end"), F.xxhash64("hash", "_hash").alias("hash"))
-        reach *= 2
-    return reduce(DataFrame.unionByName, found).groupBy("key").agg(F.max("longest").alias("longest"))
+    sums = keep(texts.mapInArrow(_sums, "key long, sums array<long>"), "window-sums")
+    places = texts.mapInArrow(_places, "hash long, before long, key long, copies int, n int, room int")
+    differ = places.groupBy("hash").agg((F.count("before") < F.count("*")).alias("new"), (F.min("before") < F.max("before")).alias("other"))
+    begins = places.join(keep(differ.where("new or other").select("hash"), "passage-begins"), "hash").drop("before")
+    # A text that occurs more often is itself its longest passage.
+    begins = keep(begins.withColumns({"more": F.lit(0), "own": F.expr("copies = 1 or n = 0")}), "passages")
+
+    step = 1 << (begins.agg(F.max("room")).first()[0] or 0).bit_length() >> 1
+    columns, schema = begins.columns, begins.withColumn("rest", F.lit(None).cast("long")).schema
+    passages = begins.where(F.col("room") >= 2 * step)  # none yet: each joins in at the first step it has room for
+    best = F.max(F.when(F.col("own"), F.col("more"))).over(Window.partitionBy("key"))
+    while step:
+        grown = F.col("more") + step
+        passages = passages.unionByName(begins.where(F.col("room").between(step, 2 * step - 1)))
+        hopeful = F.least("room", grown + (step - 1)) >= best
+        passages = passages.withColumn("own", F.col("own") & hopeful).where("own or more < room")
+        low, high = (F.when(grown <= F.col("room"), F.get("sums", at)) for at in (F.col("n"), F.col("n") + grown))
+        ends = passages.join(sums.where(F.size("sums") > step), "key", "left").select(*columns, low.alias("low"), high.alias("high"))
+        tried = keep(ends.mapInArrow(_compared, schema), "tried-passages")
+        groups = tried.where("rest is not null").groupBy("hash", "more", "rest").agg(
+            F.sum("copies").alias("times"), F.max("own").alias("wanted"), *(F.first(name).alias(name) for name in ("key", "n", "room"))
+        )
+        groups = keep(groups.where("times > 1"), "repeated-passages")
+        found = tried.where("rest is not null").join(groups.drop("key", "n", "room"), ["hash", "more", "rest"], "left").where("times is null or wanted")
+        after = found.withColumn("more", F.when(F.col("times").isNull(), F.col("more")).otherwise(grown))
+        behind = groups.select("hash", "key", "n", "room", "more", F.lit(1).alias("copies"), F.lit(False).alias("own"))
+        passages = tried.where("rest is null").select(columns).unionByName(after.select(columns)).unionByName(behind)
+        step //= 2
+    lengths = passages.where("own").select("key", "more").unionByName(texts.select("key", F.lit(0).alias("more")))
+    return lengths.groupBy("key").agg((F.max("more") + window).alias("longest"))
 
 
 def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -183,15 +245,15 @@ def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     A word goes if it lies in a window of ``window`` words that also begins anywhere else, in
     another text or the same one; every occurrence goes. ``kept_text`` is the text without
     these words and the white space before them; the rest keeps its line breaks. Texts of fewer
-    words lose nothing. A null text has no words and stays null. ``longest_repeat`` is about
-    the length in words of the longest passage that repeats, and 0 where none does. Repeated
-    rows are copies of each other. Other columns and rows stay.
+    words lose nothing. A null text has no words and stays null. ``longest_repeat`` is the
+    length in words of the longest passage that also begins elsewhere, and 0 where none does.
+    Repeated rows are copies of each other. Other columns and rows stay.
     """
     own = docs.drop("n_words", "n_removed", "longest_repeat", "kept_text").withColumn("_key", F.xxhash64("text"))
     with scratch(docs.sparkSession) as keep:
-        found = repeated_windows(docs, window, keep)
-        starts = stored(found.groupBy("key").agg(F.collect_list("at").alias("_starts")), "repeated-windows").withColumnRenamed("key", "_key")
-        longest = stored(longest_repeats(found, window, keep), "longest-repeats").withColumnRenamed("key", "_key")
+        texts = stored(texts_with_repeats(repeated_windows(docs, window, keep)), "repeated-windows")
+        longest = stored(longest_repeats(texts, window, keep), "longest-repeats").withColumnRenamed("key", "_key")
+    starts = texts.select(F.col("key").alias("_key"), F.col("ats").alias("_starts"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:

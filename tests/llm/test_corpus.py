@@ -196,6 +196,30 @@ def test_repeated_passages_go_everywhere(docs, rows, none):
     assert repeats.cut_repeats(none, window).count() == 0
 
 
+def longest_by_hand(texts: list[list[str]], window: int) -> list[int]:
+    """For each text the words of its longest passage that begins in two places, from ``window`` up."""
+    longest, size, left = [0] * len(texts), window, set(range(len(texts)))
+    while left:
+        seen = Counter(tuple(texts[t][i : i + size]) for t in left for i in range(len(texts[t]) - size + 1))
+        left = {t for t in left if any(seen[tuple(texts[t][i : i + size])] > 1 for i in range(len(texts[t]) - size + 1))}
+        for t in left:
+            longest[t] = size
+        size += 1
+    return longest
+
+
+def test_longest_passage_is_told_to_the_word(spark, docs, rows):
+    r = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = [[w if i not in changed else f"n{n}" for i, w in enumerate(base)] for n in range(25) for changed in [r.sample(range(150), 1 + n % 3)]]
+    texts += [["own", *base[:47], "end"], base[20:101] + base[10:60], ["a", "b"] * 60, ["b", "a"] * 41, base[:36], base[3:37]]
+    made_up = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = repeats.cut_repeats(made_up).orderBy("doc_id").collect()
+    assert [x.longest_repeat for x in found] == longest_by_hand(texts, 35)
+    want = Counter(zip((x[0] for x in rows), longest_by_hand([split(x[1]) for x in rows], 35), strict=True))
+    assert Counter((x.doc_id, x.longest_repeat) for x in repeats.cut_repeats(docs).collect()) == want
+
+
 def test_texts_keep_their_lines_without_the_passage(spark):
     passage = " ".join(f"p{i}" for i in range(400))
     texts = [f"one\n\n{passage}\n  two", f"{passage}\nlast line\n", f"first\tline {passage}", f"\n{passage} ", "a\nb", None]
