@@ -166,3 +166,16 @@ def test_small_categories_have_one_file(spark, small, tmp_path):
 def test_series_list_enters_a_new_store_in_one_write(spark, small, tmp_path):
     store_writes.snapshot_expressions(spark, small, overwrite=False, end_date="2026-12-31", store_path=str(tmp_path))
     assert sink.newest_version(spark, str(tmp_path)) == 1
+
+
+def test_registry_of_many_categories_has_few_files(spark, tmp_path):
+    """Made-up series of 40 categories, one of which changes later."""
+    from panelforge.operators.store import registration, with_key_parts
+
+    made = spark.range(40).selectExpr("concat('DB(MACRO,USD_C', id, ',value)') as expression", "date'2024-01-05' as real_date", "1.0D as value")
+    path, change = str(tmp_path), made.where("expression like '%C7,%'")
+    sink.overwrite_store(with_key_parts(made).select(*STORE_COLUMNS), path, registration(made))
+    assert len(list(tmp_path.glob("registry/**/*.parquet"))) == 1
+    sink.merge_into_store(spark, path, change, change)
+    assert len(list(tmp_path.glob("registry/**/*.parquet"))) == 2
+    assert sorted(r.expression for r in sink.read_registry(spark, path).collect()) == sorted(r.expression for r in made.collect())
