@@ -16,6 +16,9 @@ from panelforge.operators.records import pick_latest
 
 OPTIONS = ("calendar", "nan_treatment", "frequency", "conversion")
 KEYS = ("request_id", "expression")
+# Series that a task answers, on average. Each may become a row for every day of its range, many
+# times the size of its record, which Spark can't know when it deals the records out.
+SERIES_PER_TASK = 64
 
 
 def request_specs(requests: DataFrame) -> DataFrame:
@@ -41,13 +44,16 @@ def last_landings(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_rank", rank).where((F.col("_rank") == 1) & good).drop("_rank")
 
 
-def received_series(records: DataFrame, specs: DataFrame) -> DataFrame:
+def received_series(records: DataFrame, specs: DataFrame, n_series: int | None = None) -> DataFrame:
     """Per requested (request, expression): the record it received, time-series not null.
 
     ``records`` are those of :func:`last_landings`, as only the last landing of each page of a
-    request counts. Keys match exactly, so a padded key matches nothing.
+    request counts. Keys match exactly, so a padded key matches nothing. With ``n_series``, about
+    how many series are asked for, they are dealt over so many tasks that each has few.
     """
     wanted = records.where("has_series").join(specs.select(*KEYS), list(KEYS), "left_semi")
+    if n_series is not None:
+        wanted = wanted.repartition(1 + n_series // SERIES_PER_TASK, *KEYS)
     return pick_latest(wanted, list(KEYS))
 
 

@@ -146,11 +146,12 @@ def resample(
         value = {"last": last, "first": first, "mean": F.avg("value"), "sum": F.sum("value")}[conversion]
     else:
         value = (
-            F.when(F.first(conv) == "first", first)
-            .when(F.first(conv) == "mean", F.avg("value"))
-            .when(F.first(conv) == "sum", F.sum("value"))
+            F.when(F.col("_conversion") == "first", first)
+            .when(F.col("_conversion") == "mean", F.avg("value"))
+            .when(F.col("_conversion") == "sum", F.sum("value"))
             .otherwise(last)
         )
     bucket = period_start(F.col("real_date"), frequency).alias("_bucket")
-    out = df.groupBy(*keys, bucket).agg(value.alias("value"))
+    # A series has one conversion. As a key it costs nothing; an aggregated text would make Spark sort all rows.
+    out = df.groupBy(*keys, conv.alias("_conversion"), bucket).agg(value.alias("value"))
     return out.select(*keys, F.col("_bucket").alias("real_date"), "value")

@@ -24,7 +24,8 @@ def _received(t: Tables, request_id: str | None = None, every_request: bool = Fa
     specs = answer.request_specs(t.series_requests)
     if not every_request:
         specs = specs.join(chosen_request(t, request_id), "request_id", "left_semi")
-    received = answer.received_series(series_records(answer.last_landings(parsed)), specs)
+    n_series = t.series_requests.count() if every_request else None
+    received = answer.received_series(series_records(answer.last_landings(parsed)), specs, n_series)
     return parsed, series_records(parsed), specs, received
 
 

@@ -65,3 +65,15 @@ def test_unknown_option_is_refused(series):
     _, df = series
     with pytest.raises(ValueError):
         cal.resample(df, "hour")
+
+
+def test_more_requested_series_are_answered_by_more_tasks(spark):
+    """Made-up records of 1000 series: no task gets a share that grows with the log of requests."""
+    from panelforge.operators import answer
+    from panelforge.operators.records import RECORD_COLUMNS
+
+    made = spark.range(1000).selectExpr("concat('r', id % 3) as request_id", "concat('DB(MACRO,USD_C', id, ',value)') as expression", "true as has_series")
+    records = made.selectExpr("*", *(f"0 as {c}" for c in RECORD_COLUMNS if c not in made.columns))
+    received = answer.received_series(records, made, 1000)
+    held = received.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(held) == 1000 and max(held) < 2 * answer.SERIES_PER_TASK
