@@ -53,6 +53,19 @@ def test_completion_parses_each_page_once(spark, parts, monkeypatch):
     assert parsed.value == spark.read.parquet(f"{parts}/landing.parquet").count()
 
 
+def test_page_health_parses_each_page_once(spark, parts, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), streams.stream.pg.parse_pages
+
+    @udf("string")
+    def counted(status):
+        parsed.add(1)
+        return status
+
+    monkeypatch.setattr(streams.stream.pg, "parse_pages", lambda rows: parse(rows).withColumn("status", counted("status")))
+    streams.stream_page_health(spark, parts)
+    assert parsed.value == spark.read.parquet(f"{parts}/landing.parquet").count()
+
+
 def test_revisions_by_plain_rules(spark, folder):
     latest = {r.expression: r for r in landing.latest_series_versions(spark, folder).collect()}
     old: dict[tuple, float | None] = {}
