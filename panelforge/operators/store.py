@@ -8,6 +8,8 @@ that assumes one value per date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from panelforge.functions.keys import expression_parts, split_ticker
@@ -22,14 +24,15 @@ def clean_values(store: DataFrame) -> DataFrame:
     return store.withColumn("value", nan_to_null("value"))
 
 
-def dedupe_store(store: DataFrame) -> DataFrame:
+def dedupe_store(store: DataFrame, by: Sequence[str] = ("expression",), tasks: int | None = None) -> DataFrame:
     """One row per ``(expression, real_date)``: the most recently stored one.
 
-    Ties on ``stored_at`` go to the greater value, null lowest. The pick is a single
-    hash-partitioned aggregate with a map-side partial step, so exact repeats
-    collapse before the shuffle.
+    Ties on ``stored_at`` go to the greater value, null lowest. Few rows repeat, so they are
+    dealt out before any is compared, and sorted once. They are dealt by ``by``, one or both
+    columns of that key: a later grouping that includes them needs no shuffle. Name the number
+    of ``tasks`` for large stores, so that each can sort its part in memory.
     """
-    cleaned = clean_values(store)
+    cleaned = clean_values(_dealt(store.select(*STORE_COLUMNS, "stored_at"), by, tasks))
     # Struct order compares fields left to right and puts null first, so the
     # maximum is the latest stored row and, among those, the greatest value.
     # Rows equal on both may still differ in their key parts; the remaining fields
@@ -51,9 +54,16 @@ def dedupe_store(store: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_observations(store: DataFrame) -> DataFrame:
-    """Keys ``(expression, real_date)`` stored more than once, and whether they conflict."""
-    cleaned = clean_values(store)
+def _dealt(rows: DataFrame, by: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *by) if tasks else rows.repartition(*by)
+
+
+def duplicate_observations(store: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Keys ``(expression, real_date)`` stored more than once, and whether they conflict.
+
+    Rows are dealt by series once, to ``tasks`` if given, which serves both counts.
+    """
+    cleaned = clean_values(_dealt(store.select(*LONG_COLUMNS), ["expression"], tasks))
     # count_distinct skips nulls, so a null among the values adds one value.
     n_distinct = F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))
     return (

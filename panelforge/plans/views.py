@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelforge.operators import calendar as cal
 from panelforge.operators import reshape, store as st
-from panelforge.plans.common import FIRST_DAY, chosen_request, request_rows, store, today
+from panelforge.plans.common import FIRST_DAY, chosen_request, request_rows, store, store_tasks, today
 from panelforge.sources.tables import Tables
 
 
@@ -34,7 +34,8 @@ def dedupe_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Store keys held more than once, with the number of distinct values among them."""
-    return st.duplicate_observations(Tables(spark, folder).store_points)
+    t = Tables(spark, folder)
+    return st.duplicate_observations(t.store_points, store_tasks(t))
 
 
 def sort_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def select_series(spark: SparkSession, folder: str, request_id: str | None = Non
 
 def to_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The four default metrics of every ticker side by side, per ticker and date."""
-    wide = reshape.to_wide(store(Tables(spark, folder)))
+    wide = reshape.to_wide(store(Tables(spark, folder), "real_date"))
     return wide.select("ticker", "real_date", *reshape.PANEL_METRICS)
 
 
@@ -84,7 +85,7 @@ def ticker_panel(
     reaches the Parquet scan.
     """
     t = Tables(spark, folder)
-    rows = st.filter_dates(store(t), start_date, end_date or today())
+    rows = st.filter_dates(store(t, "real_date"), start_date, end_date or today())
     if cid is None:
         top = (
             t.store_points.groupBy("cid")
