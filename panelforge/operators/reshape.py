@@ -40,10 +40,15 @@ def to_wide(long: DataFrame, metrics: Sequence[str] = PANEL_METRICS, by: str = "
     and metric, :func:`own_key` decides.
     """
     metrics = sorted(set(metrics))
-    rows = long.where(F.col(by).isNotNull() & F.col("metric").isin(*metrics))
-    best = F.struct(own_key().alias("own"), "value")
-    cells = [F.max(F.when(F.col("metric") == m, best))["value"].alias(m) for m in metrics]
-    return rows.groupBy(by, "real_date").agg(*cells)
+    rows = long.where(F.col(by).isNotNull() & F.col("metric").isin(*metrics)).withColumn("_own", own_key())
+
+    def cell(metric: str) -> Column:
+        # Plain maxima, as those of structs would have all rows sorted.
+        here = F.col("metric") == metric
+        own = F.max(F.when(here & F.col("_own"), F.col("value")))
+        return F.when(F.max(here & F.col("_own")), own).otherwise(F.max(F.when(here, F.col("value"))))
+
+    return rows.groupBy(by, "real_date").agg(*[cell(m).alias(m) for m in metrics])
 
 
 def drop_empty_dates(wide: DataFrame, metrics: Sequence[str] = PANEL_METRICS) -> DataFrame:
@@ -64,8 +69,7 @@ def to_nested(long: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     )
     if keys is None:
         return nested
-    all_keys = keys.select("expression").unionByName(long.select("expression")).distinct()
-    return all_keys.join(nested, "expression", "left").select(
+    return keys.select("expression").distinct().join(nested, "expression", "full").select(
         "expression", F.coalesce("points", F.array().cast(POINTS)).alias("points")
     )
 
