@@ -22,7 +22,7 @@ def value_vintages(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Every value scored against its category's history up to that date, without later data."""
-    return history.normalized_panel(store(Tables(spark, folder)))
+    return history.normalized_panel(store(Tables(spark, folder), "real_date"))
 
 
 def history_gaps(spark: SparkSession, folder: str, min_days: int = 35) -> DataFrame:
