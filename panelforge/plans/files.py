@@ -104,7 +104,7 @@ def write_wide_csv(spark: SparkSession, folder: str, root: str | None = None) ->
     metrics = _ticker_metrics(t)
     metrics.where(F.col("xcat").isNull()).select("ticker").write.mode("overwrite").parquet(f"{target}/_unplaced")
     placed = metrics.where(F.col("xcat").isNotNull())
-    rows = store(t).where(F.col("xcat").isNotNull() & F.col("ticker").isNotNull())
+    rows = store(t, "real_date").where(F.col("xcat").isNotNull() & F.col("ticker").isNotNull())
     texts = exchange.wide_file_texts(rows.select("expression", "ticker", "metric", "real_date", "value"), placed)
     write_named_files(spark, texts.select(wide_file_path("xcat", "ticker").alias("path"), "content"), target)
     return _wide_stats(spark, target)
@@ -158,8 +158,9 @@ def to_nested(spark: SparkSession, folder: str, path: str | None = None) -> Data
 
 
 def _received(t: Tables, request_id: str | None) -> DataFrame:
-    parsed = pages(t)
-    specs = answer.request_specs(t.series_requests).join(chosen_request(t, request_id), "request_id", "left_semi")
+    request = chosen_request(t, request_id)
+    parsed = pages(t, request)
+    specs = answer.request_specs(t.series_requests).join(request, "request_id", "left_semi")
     return answer.received_series(series_records(answer.last_landings(parsed)), specs)
 
 
